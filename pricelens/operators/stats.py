@@ -47,8 +47,9 @@ def rounded_mean_from_parts(cents_col: str = "_cents", n_col: str = "_n") -> Col
 
 def mean_from_parts(cents_col: str = "_cents", n_col: str = "_n") -> Column:
     """Unrounded mean as a double; null when there is no price."""
-    exact = F.col(cents_col).cast("decimal(38,0)") / F.col(n_col).cast("decimal(38,0)")
-    return F.when(F.col(n_col) > 0, (exact / F.lit(100)).cast("double"))
+    # DECIMAL(20,0) operands leave 18 fractional digits in the quotient before the cast.
+    exact = F.col(cents_col).cast("decimal(20,0)") / (F.col(n_col).cast("decimal(20,0)") * F.lit(100))
+    return F.when(F.col(n_col) > 0, exact.cast("double"))
 
 
 def price_stats(history: DataFrame, keys: list[str] | None = None) -> DataFrame:
