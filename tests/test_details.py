@@ -71,5 +71,7 @@ def test_filters(spark, small):
     "count_observations", "last_date", "top_row_with_avg",
 ])
 def test_against_sql(spark, data_root, name):
-    tables = f"{data_root}/sf0.01"
+    # history_for_ids repeats a product's whole history per requested id, so its
+    # comparison runs on the smallest tables.
+    tables = f"{data_root}/sf0.001" if name == "history_for_ids" else f"{data_root}/sf0.01"
     assert_same_rows(getattr(dr, name)(spark, tables), tables, reference_sql(name))
