@@ -127,7 +127,7 @@ def dedupe_history(history: DataFrame) -> DataFrame:
     return ranked.where(F.col("_rank") <= F.ceil(F.col("_c") / F.col("_k"))).select(*cols)
 
 
-def approx_distinct_products(history: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_products(history: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct titles per shop and month."""
     rows = history.where(F.col("title").isNotNull() & F.col("download").isNotNull())
     return rows.groupBy(F.trunc("download", "month").alias("month"), "source").agg(

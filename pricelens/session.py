@@ -47,3 +47,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-reused folder under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def spread_for_cpu(df, minimum: int | None = None):
+    """Round-robin ``df`` over at least ``minimum`` partitions (default: the cluster's default
+    parallelism) when it has fewer, before CPU-heavy per-row work such as parsing.
+
+    Large inputs already arrive in many splits and pass through untouched; a
+    small input in a single file would otherwise be parsed by one task.
+    """
+    target = minimum or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
