@@ -182,9 +182,8 @@ def _array_weighted_median(sorted_values):
     return walked["pick"]
 
 
-def _forecast_columns(days) -> list:
-    """One column per forecaster, from a single window of the last priced days."""
-    past = F.collect_list(F.col("day_price").cast("double")).over(days.rowsBetween(-_LONGEST, -1))
+def _forecast_columns(past) -> list:
+    """One column per forecaster, from the list of the last priced days' prices."""
     naive = F.try_element_at(past, F.lit(-1))
     out = []
     for name, (kind, k) in FORECASTERS.items():
@@ -207,11 +206,17 @@ def next_price_forecast(history: DataFrame, backtest_days: int = 7) -> DataFrame
     """
     days = Window.partitionBy(*PRODUCT).orderBy("download")
     dp = day_prices(history)
-    feats = dp.select(*PRODUCT, "download", "day_price", *_forecast_columns(days)).where(
-        F.col("naive").isNotNull())
     latest = history.select(F.max("download")).scalar()
     calendar = dp.select("download").distinct().where(F.col("download") < latest)
     recent = calendar.orderBy(F.col("download").desc()).limit(backtest_days)
+    # The window sees every day; only the backtest days and L go on to the array
+    # work, and the result is materialised once for scoring and forecasting.
+    with_past = dp.select(*PRODUCT, "download", "day_price", F.collect_list(F.col("day_price").cast("double")).over(
+        days.rowsBetween(-_LONGEST, -1)).alias("_past"))
+    needed = with_past.where(F.col("download") >= recent.select(F.min("download")).scalar())
+    feats = needed.select(*PRODUCT, "download", "day_price", *_forecast_columns(F.col("_past"))).where(
+        F.col("naive").isNotNull()).checkpoint(eager=True)
+
     def error(c):
         return F.abs(F.col(c).cast("double") - F.col("day_price").cast("double")) / F.greatest(
             F.col("day_price").cast("double"), F.lit(0.01))
