@@ -1,8 +1,9 @@
 """Product cards and pager links from fetched listing pages, as Spark jobs.
 
 Pages are filtered and pruned to ``(page_id, html)`` before the Python
-step, spread over the cluster's cores when the input arrives in few splits,
-and parsed batch-wise in ``mapInArrow``. Which layout a page has comes from
+step and parsed batch-wise in ``mapInArrow``; callers spread a page table
+that arrives in few splits over the cores when reading it
+(``session.spread_for_cpu``). Which layout a page has comes from
 the ``shops`` table, not from shop codes in code. The parsed fields are then
 checked with built-in expressions:
 
@@ -18,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.text import PLAIN_DECIMAL, colon_piece, ustrip
-from pricelens.session import spread_for_cpu
 
 PAGED, SINGLE_PAGE = "paged", "single_page"
 # Stock text the paged shop shows for a product that is out of stock.
@@ -95,18 +95,17 @@ def fetched_ok(pages: DataFrame, layout: str, kind: str) -> DataFrame:
 
 def paged_cards(pages: DataFrame) -> DataFrame:
     """One row per card of paged-layout listing pages ('page' rows)."""
-    return spread_for_cpu(fetched_ok(pages, PAGED, "page")).mapInArrow(_paged_cards, PAGED_CARD_SCHEMA)
+    return fetched_ok(pages, PAGED, "page").mapInArrow(_paged_cards, PAGED_CARD_SCHEMA)
 
 
 def single_page_cards(pages: DataFrame) -> DataFrame:
     """One row per card of single-page listings (their 'landing' rows)."""
-    return spread_for_cpu(fetched_ok(pages, SINGLE_PAGE, "landing")).mapInArrow(
-        _single_page_cards, SINGLE_PAGE_CARD_SCHEMA)
+    return fetched_ok(pages, SINGLE_PAGE, "landing").mapInArrow(_single_page_cards, SINGLE_PAGE_CARD_SCHEMA)
 
 
 def pager_links(pages: DataFrame) -> DataFrame:
     """Numbered pager links of paged-layout landing pages: (page_id, link_order, page)."""
-    return spread_for_cpu(fetched_ok(pages, PAGED, "landing")).mapInArrow(_pager_links, PAGER_SCHEMA)
+    return fetched_ok(pages, PAGED, "landing").mapInArrow(_pager_links, PAGER_SCHEMA)
 
 
 def parse_comma_price(price_text: Column) -> tuple[Column, Column]:

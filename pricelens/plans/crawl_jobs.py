@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 
 from pricelens.operators import extract as ex
 from pricelens.operators import normalize
-from pricelens.session import new_work_dir
+from pricelens.session import new_work_dir, spread_for_cpu
 from pricelens.sources import history_store, snapshot_csv
 from pricelens.sources.tables import read_table
 
@@ -28,7 +28,7 @@ RAW_OFFER_COLUMNS = ["title", "price", "status", "source", "download", "line", "
 
 
 def _pages(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    pages = read_table(spark, tables_dir, "crawl_pages")
+    pages = spread_for_cpu(read_table(spark, tables_dir, "crawl_pages"))
     shops = read_table(spark, tables_dir, "shops")
     return ex.with_layout(pages, shops), shops
 
@@ -273,7 +273,7 @@ def run_daily_crawl_load(spark: SparkSession, pages: DataFrame, shops: DataFrame
     and the staged offers are normalised and appended to the history table (created
     if absent) with new ids. Returns the appended rows.
     """
-    pages = ex.with_layout(pages, shops)
+    pages = ex.with_layout(spread_for_cpu(pages), shops)
     offers, rejects = daily_offers(pages, shops, run_dates, materialize=True)
     rejects.write.mode("append").parquet(f"{work_location}/rejects")
     stage_offers_json(offers, f"{work_location}/staging")

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators import metrics
+from pricelens.session import spread_for_cpu
 from pricelens.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "metric_lines").select("seq", "ts", "host", "line")
+    return spread_for_cpu(read_table(spark, tables_dir, "metric_lines")).select("seq", "ts", "host", "line")
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,11 +50,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def spread_for_cpu(df, minimum: int | None = None):
-    """Round-robin ``df`` over at least ``minimum`` partitions (default: the cluster's default
-    parallelism) when it has fewer, before CPU-heavy per-row work such as parsing.
+    """Round-robin a freshly read table over at least ``minimum`` partitions (default: the
+    cluster's default parallelism) when its scan has fewer splits, before CPU-heavy per-row
+    work such as parsing.
 
     Large inputs already arrive in many splits and pass through untouched; a
-    small input in a single file would otherwise be parsed by one task.
+    small input in a single file would otherwise be parsed by one task. Apply it
+    to a plain scan only: there the split count comes from the file listing,
+    whereas asking an adaptive plan for its partitions runs its shuffles.
     """
     target = minimum or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
