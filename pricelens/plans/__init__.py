@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def stated_sql(name: str) -> str:
     """The SQL statement ``<name>.sql`` stored beside the jobs."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 

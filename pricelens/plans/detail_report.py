@@ -68,9 +68,11 @@ def serve_detail_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     products = wanted.select("_title", "_source").distinct()
     rows = history.join(products, hist.product_match("_title", "_source"), "left_semi")
     ranked = ranking.rank_rows(rows, hist.history_order(), group=["title", "source"])
-    ranked = ranked.withColumn("_page", F.ceil(F.col("position") / F.lit(PAGE_SIZE)))
-    product_stats = hist.product_price_stats(rows).withColumnRenamed("title", "_st").withColumnRenamed(
+    # Statistics come from the ranked rows, which the ranker has already materialised,
+    # so the history is scanned once.
+    product_stats = hist.product_price_stats(ranked).withColumnRenamed("title", "_st").withColumnRenamed(
         "source", "_ss")
+    ranked = ranked.withColumn("_page", F.ceil(F.col("position") / F.lit(PAGE_SIZE)))
     answered = wanted.join(
         ranked,
         hist.product_match("_title", "_source") & (F.col("page") == F.col("_page")),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.labels import detail_mean_label, dot_label
 from pricelens.plans import analytics_report as ar
-from pricelens.plans import reference_sql
+from pricelens.plans import stated_sql
 from tests.helpers import assert_same_rows, write_history
 
 EXACT = ["daily_price_changes", "all_time_low_offers", "shop_daily_summary", "back_in_stock", "product_lifespans",
@@ -21,7 +21,7 @@ EXACT = ["daily_price_changes", "all_time_low_offers", "shop_daily_summary", "ba
 @pytest.mark.parametrize("name", EXACT)
 def test_against_sql(spark, data_root, name):
     tables = f"{data_root}/sf0.01"
-    assert_same_rows(getattr(ar, name)(spark, tables), tables, reference_sql(name))
+    assert_same_rows(getattr(ar, name)(spark, tables), tables, stated_sql(name))
 
 
 @pytest.mark.parametrize("name", ["dedupe_history", "find_reloaded_days", "daily_price_changes"])
@@ -29,7 +29,7 @@ def test_odd_rows_against_sql(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd tables")
-    assert_same_rows(getattr(ar, name)(spark, odd), odd, reference_sql(name))
+    assert_same_rows(getattr(ar, name)(spark, odd), odd, stated_sql(name))
 
 
 def test_forecast_beats_naive(spark, data_root):

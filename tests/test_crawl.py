@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions import html_cards
 from pricelens.plans import crawl_jobs as cj
-from pricelens.plans import reference_sql
+from pricelens.plans import stated_sql
 from tests.helpers import assert_same_rows, write_table
 
 PAGES_SCHEMA = ("page_id long, source string, download date, line string, kind string, page int, url string, "
@@ -147,7 +147,7 @@ def test_staged_json_round_trip(spark, crawl):
 def test_complete_crawls_against_sql(spark, data_root):
     for scale in ("sf0.01", "odd"):
         tables = os.path.join(data_root, scale)
-        assert_same_rows(cj.complete_crawls(spark, tables), tables, reference_sql("complete_crawls"))
+        assert_same_rows(cj.complete_crawls(spark, tables), tables, stated_sql("complete_crawls"))
 
 
 def test_extraction_runs_on_stored_pages(spark, data_root):

@@ -8,7 +8,7 @@ import pytest
 
 from pricelens.operators import history as hist
 from pricelens.plans import detail_report as dr
-from pricelens.plans import reference_sql
+from pricelens.plans import stated_sql
 from pricelens.sources.tables import read_history
 from tests.helpers import assert_same_rows, write_history
 
@@ -74,4 +74,4 @@ def test_against_sql(spark, data_root, name):
     # history_for_ids repeats a product's whole history per requested id, so its
     # comparison runs on the smallest tables.
     tables = f"{data_root}/sf0.001" if name == "history_for_ids" else f"{data_root}/sf0.01"
-    assert_same_rows(getattr(dr, name)(spark, tables), tables, reference_sql(name))
+    assert_same_rows(getattr(dr, name)(spark, tables), tables, stated_sql(name))

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from pricelens.plans import listing_report as lr
-from pricelens.plans import reference_sql
+from pricelens.plans import stated_sql
 from tests.helpers import assert_same_rows, write_history
 
 
@@ -66,4 +66,4 @@ def test_page_summary(spark, small):
                                   "price_trend", "page_summary"])
 def test_against_sql(spark, data_root, name):
     tables = f"{data_root}/sf0.01"
-    assert_same_rows(getattr(lr, name)(spark, tables), tables, reference_sql(name))
+    assert_same_rows(getattr(lr, name)(spark, tables), tables, stated_sql(name))

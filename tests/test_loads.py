@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelens.plans import load_jobs as lj
-from pricelens.plans import reference_sql
+from pricelens.plans import stated_sql
 from pricelens.sources import history_store, snapshot_csv
 from tests.helpers import assert_same_rows, write_history, write_table
 
@@ -25,7 +25,7 @@ EXACT = ["scan_offers_json", "flag_numeric_text", "status_suffix", "derive_avail
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_against_sql(spark, data_root, name, scale):
     tables = os.path.join(data_root, scale)
-    assert_same_rows(getattr(lj, name)(spark, tables), tables, reference_sql(name))
+    assert_same_rows(getattr(lj, name)(spark, tables), tables, stated_sql(name))
 
 
 def _files(spark, folder):

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from pricelens.plans import metrics_report as mr
-from pricelens.plans import reference_sql
+from pricelens.plans import stated_sql
 from tests.helpers import assert_same_rows, write_table
 
 LINES_SCHEMA = "seq long, ts timestamp, host string, line string"
@@ -22,12 +22,13 @@ EXACT = ["parse_metric_lines", "metric_counters", "metric_gauges", "metric_sets"
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_against_sql(spark, data_root, name, scale):
     tables = os.path.join(data_root, scale)
-    assert_same_rows(getattr(mr, name)(spark, tables), tables, reference_sql(name))
+    assert_same_rows(getattr(mr, name)(spark, tables), tables, stated_sql(name))
 
 
 @pytest.fixture()
 def one_window(spark, tmp_path):
     t0 = dt.datetime(2024, 3, 1, 2, 0, 1)
+    # Made-up StatsD lines, including malformed ones.
     lines = ["job.done:1|c", "job.done:2|c|@0.5", "job.slots:9|g", "job.slots:4|g", "job.slots:+2|g",
              "job.users:a|s", "job.users:b|s", "job.users:a|s", "job.time:10|ms", "job.time:30|ms",
              "bad line|c", "job.x:1|c|#tag", "", "job.y:1e3|h|@0.5", "JOB.Z:abc|g"]
@@ -62,7 +63,7 @@ def test_gauge_order_and_late_lines(spark, tmp_path):
 
 def test_sketches(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
-    exact = duckdb.sql(reference_sql("parse_metric_lines").replace("metric_lines", f"'{tables}/metric_lines.parquet'"))
+    exact = duckdb.sql(stated_sql("parse_metric_lines").replace("metric_lines", f"'{tables}/metric_lines.parquet'"))
     rows = exact.fetchall()
     hours = {}
     values = {}
