@@ -56,16 +56,21 @@ def scan_offers(files: DataFrame) -> DataFrame:
     )
 
 
+def supersession(files: DataFrame) -> DataFrame:
+    """Per landed file: whether a later landing of the same path supersedes it (a later
+    landed_at, or the same landed_at and a greater file_id). Computed on file metadata
+    only, so bodies never move for it."""
+    later = Window.partitionBy("path").orderBy(F.col("landed_at").desc(), F.col("file_id").desc())
+    return files.select("file_id", "path", "landed_at").select(
+        "file_id", (F.row_number().over(later) > 1).alias("superseded"))
+
+
 def file_checks(files: DataFrame) -> DataFrame:
     """Per landed file: whether it parses as an array of objects, whether a later landing
     of the same path supersedes it, and counts of offers failing basic checks."""
     elements = _elements(F.col("body"))
-    later = Window.partitionBy("path").orderBy(F.col("landed_at").desc(), F.col("file_id").desc())
-    base = files.select(
-        "file_id", "path", "body",
-        (F.row_number().over(later) > 1).alias("superseded"),
-        elements.alias("_els"),
-    )
+    base = files.join(supersession(files), "file_id", "inner").select(
+        "file_id", "path", "body", "superseded", elements.alias("_els"))
     parsed = F.col("_els").isNotNull() & F.forall(F.col("_els"), _is_object)
     path_date = F.regexp_extract(F.col("path"), r"(\d{4}-\d{2}-\d{2})\.json$", 1)
 
@@ -90,8 +95,8 @@ def file_checks(files: DataFrame) -> DataFrame:
 
 def latest_landings(files: DataFrame) -> DataFrame:
     """Only the newest landing of each path (greatest landed_at, then file_id)."""
-    later = Window.partitionBy("path").orderBy(F.col("landed_at").desc(), F.col("file_id").desc())
-    return files.withColumn("_n", F.row_number().over(later)).where(F.col("_n") == 1).drop("_n")
+    newest = supersession(files).where(~F.col("superseded")).select("file_id")
+    return files.join(newest, "file_id", "left_semi")
 
 
 def loadable_files(files: DataFrame) -> DataFrame:
