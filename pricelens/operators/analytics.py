@@ -238,3 +238,18 @@ def next_price_forecast(history: DataFrame, backtest_days: int = 7) -> DataFrame
         F.col("day_price").alias("actual"),
         F.col("naive").cast(PRICE).alias("naive"),
     )
+
+
+def cross_shop_price_gap(history: DataFrame) -> DataFrame:
+    """Titles listed by two or more shops on the latest scrape day: each shop's lowest price
+    that day, the cheapest shop (lowest code on ties), and the gap to the dearest shop."""
+    latest = history.where(F.col("download") == history.select(F.max("download")).scalar())
+    per_shop = latest.where(F.col("title").isNotNull() & F.col("source").isNotNull() & F.col("price").isNotNull()) \
+        .groupBy("title", "source", "download").agg(F.min("price").alias("shop_price"))
+    return per_shop.groupBy("title", "download").agg(
+        F.count(F.lit(1)).cast("int").alias("shops"),
+        F.min_by("source", F.struct("shop_price", "source")).alias("cheapest_source"),
+        F.min("shop_price").alias("lowest_price"),
+        F.max("shop_price").alias("highest_price"),
+    ).where(F.col("shops") >= 2).withColumn(
+        "gap", (F.col("highest_price") - F.col("lowest_price")).cast(PRICE))

@@ -82,3 +82,8 @@ def format_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
         two_place_comma_label(F.col("avg_price")).alias("avg_label"),
         detail_mean_label(F.col("_mean")).alias("detail_avg_label"),
     )
+
+
+def cross_shop_price_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest-day price gap between shops listing the same title."""
+    return analytics.cross_shop_price_gap(read_history(spark, tables_dir))

@@ -15,7 +15,7 @@ from pricelens.plans import stated_sql
 from tests.helpers import assert_same_rows, write_history
 
 EXACT = ["daily_price_changes", "all_time_low_offers", "shop_daily_summary", "back_in_stock", "product_lifespans",
-         "find_reloaded_days", "dedupe_history", "format_prices"]
+         "find_reloaded_days", "dedupe_history", "format_prices", "cross_shop_price_gap"]
 
 
 @pytest.mark.parametrize("name", EXACT)
