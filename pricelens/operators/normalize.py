@@ -45,7 +45,7 @@ def comments(stock: Column) -> Column:
 
 def price_decimal(price: Column) -> Column:
     """A double price rounded half up to two places."""
-    return price.cast(PRICE)
+    return price.try_cast(PRICE)
 
 
 def download_date(text: Column) -> Column:
