@@ -15,7 +15,7 @@ from tests.helpers import assert_same_rows, write_table
 
 LINES_SCHEMA = "seq long, ts timestamp, host string, line string"
 EXACT = ["parse_metric_lines", "metric_counters", "metric_gauges", "metric_sets", "metric_timings",
-         "metric_rejects"]
+         "metric_rejects", "metric_rollup"]
 
 
 @pytest.mark.parametrize("name", EXACT)
