@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.text import ustrip
 from pricelens.operators import normalize
 from pricelens.schemas import HISTORY_COLUMNS, OFFER_COLUMNS
-from pricelens.session import new_work_dir
+from pricelens.session import new_work_dir, spread_for_cpu
 from pricelens.sources import history_store, offer_json, snapshot_csv
 from pricelens.sources.tables import read_history, read_table
 
@@ -29,7 +29,7 @@ def _batch_order() -> list:
 
 
 def _offer_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "offer_files")
+    return spread_for_cpu(read_table(spark, tables_dir, "offer_files"))
 
 
 def _scanned(spark: SparkSession, tables_dir: str) -> DataFrame:
