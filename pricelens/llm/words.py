@@ -145,3 +145,22 @@ def windows_inside(first: np.ndarray, length: int) -> np.ndarray:
         cut = first[1:] - back
         inside[cut[cut >= 0]] = False
     return inside[: total - length + 1]
+
+
+def ranges_mask(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Mask of ``size`` places that is true from each start up to its end (exclusive)."""
+    steps = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+    return np.cumsum(steps)[:size] > 0
+
+
+def joined_words(words: Words, keep: np.ndarray) -> pa.Array:
+    """Per document its kept words, unchanged, joined by one space."""
+    kept = np.flatnonzero(keep)
+    docs = words.doc_of_word[kept]
+    ends = words.ends[kept].copy()
+    ends[:-1] += docs[1:] == docs[:-1]  # with the gap after it, if another word follows
+    wanted = ranges_mask(len(words.data), words.starts[kept], ends)
+    raw = np.where(_SPACE[words.data], np.uint8(0x20), words.data)[wanted]
+    sizes = np.bincount(docs, ends - words.starts[kept], len(words.first) - 1).astype(np.int64)
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    return pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(bounds), pa.py_buffer(raw))
