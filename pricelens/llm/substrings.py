@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.llm.words import joined_words, mix, ranges_mask, split_words, window_hashes, windows_inside
@@ -154,15 +154,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     shared = runs.groupBy("anchor").count().where("count > 1").select("anchor")
     places = runs.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
     # Both joins read the same two columns, so the texts are shuffled once and used twice.
-    windows = (
-        texts.join(places, "doc_id", "left")
-        .mapInArrow(_candidate_windows(window), "hash long, doc_id long, start int")
-        .repartition("hash")
-    )
-    earliest = windows.groupBy("hash").agg(F.min(F.struct("doc_id", "start")).alias("earliest"))
+    windows = texts.join(places, "doc_id", "left").mapInArrow(_candidate_windows(window), "hash long, doc_id long, start int")
+    order = Window.partitionBy("hash").orderBy("doc_id", "start")
     repeats = (
-        windows.join(earliest, "hash")
-        .where(F.struct("doc_id", "start") > F.col("earliest"))
+        windows.withColumn("occurrence", F.rank().over(order))
+        .where("occurrence > 1")
         .groupBy("doc_id")
         .agg(F.collect_list("start").alias("starts"))
     )
