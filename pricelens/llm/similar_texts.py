@@ -13,7 +13,8 @@ undivided in both sets within their first ``2 n / 5 + 2`` tokens.
 
 Copies and large groups are never expanded into all their pairs. Each document is first
 compared with the first document at its meeting points; afterwards only documents that
-met and are still in different components are compared.
+met the same first document and are still in different components are compared, in
+blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ FREQUENT_DOCUMENTS = 20
 FREQUENT_LISTED = 1 << 20
 #: Tokens are 48 bits wide in the index; full hashes decide about a pair.
 _INDEX_BITS = np.uint64(16)
+#: Documents compared with each other by one task at a time.
+BLOCK_DOCUMENTS = 512
 
 
 def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -166,6 +169,32 @@ def _may_link(percent: int):
     return check
 
 
+def _pairs_of_blocks(percent: int):
+    """Pairs from two blocks that are in different components and may link, by the same bound."""
+
+    def side(members: pa.StructArray) -> tuple[np.ndarray, ...]:
+        ids, sizes, groups = (members.field(k).to_numpy() for k in range(3))
+        counts = np.frombuffer(b"".join(members.field(3).to_pylist()), np.uint8).reshape(len(members), -1)
+        return ids, sizes, groups, counts.astype(np.uint16), (counts == 255).any(axis=1)
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                a, n_a, group_a, x, full_a = side(batch.column(0)[row].values)
+                b, n_b, group_b, y, full_b = side(batch.column(1)[row].values)
+                y = y.reshape(len(y), x.shape[1], -1).sum(axis=2, dtype=np.uint16)
+                for k in range(len(a)):
+                    near = (group_b != group_a[k]) & (100 * np.minimum(n_b, n_a[k]) >= percent * np.maximum(n_b, n_a[k]))
+                    at = np.flatnonzero(near)
+                    most = np.minimum(y[at], x[k]).sum(axis=1, dtype=np.int64)
+                    at = at[full_a[k] | full_b[at] | (100 * most >= percent * (n_a[k] + n_b[at] - most))]
+                    if len(at):
+                        columns = [pa.array(np.maximum(b[at], a[k])), pa.array(np.minimum(b[at], a[k]))]
+                        yield pa.RecordBatch.from_arrays(columns, ["a", "b"])
+
+    return pairs
+
+
 def _linked(size: int, percent: int):
     """Pairs whose whole shingle sets are alike enough, from both texts."""
 
@@ -238,10 +267,10 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
         both = possible.join(needed.toDF("a", "text_a"), "a").join(needed.toDF("b", "text_b"), "b")
         return stored(both.select("a", "b", "text_a", "text_b").mapInArrow(_linked(size, percent), "a long, b long"), name)
 
-    near = f"100 * least(n, other_n) >= {percent} * greatest(n, other_n)"
+    near = f"100 * least(n, first_n) >= {percent} * greatest(n, first_n)"
     of = lambda s: copies.select(F.col("doc_id").alias(s), F.col("original").alias(f"{s}_original"))
     first_pairs = (
-        meetings.withColumn("other_n", F.col("first_n")).where(near).select("doc_id", "first").distinct()
+        meetings.where(near).select("doc_id", "first").distinct()
         .join(of("doc_id"), "doc_id").join(of("first"), "first")
         .select(F.greatest("doc_id_original", "first_original").alias("a"), F.least("doc_id_original", "first_original").alias("b"))
         .where("a <> b").distinct()
@@ -253,14 +282,33 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
         single.select("doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .select("doc_id", F.coalesce("component", "doc_id").alias("component"))
     )
-    members = meetings.select("signature", "doc_id", "n").join(grouped, "doc_id")
-    mixed = members.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    members = stored(members.join(mixed.select("signature"), "signature", "left_semi"), "members")
-    others = members.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "n", "component")))
+    # Documents that share a signature also share the first document that has it, so the
+    # pairs still to be compared lie among those that met the same first document.
+    members = (
+        meetings.select("first", "doc_id").distinct()
+        .join(single.select("doc_id", "n_shingles", "counts"), "doc_id").join(grouped, "doc_id")
+    )
+    mixed = members.groupBy("first").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    by_size = Window.partitionBy("first", "parts").orderBy("n_shingles", "doc_id")
+    blocks = stored(
+        members.join(mixed.select("first"), "first", "left_semi")
+        .withColumn("parts", F.octet_length("counts"))
+        .withColumn("block", F.floor((F.row_number().over(by_size) - 1) / BLOCK_DOCUMENTS))
+        .groupBy("first", "parts", "block")
+        .agg(
+            F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"),
+            F.collect_list(F.struct("doc_id", "n_shingles", "component", "counts")).alias("members"),
+        ),
+        "blocks",
+    )
+    others = blocks.select("first", *(F.col(c).alias(f"other_{c}") for c in ("parts", "block", "least", "most", "members")))
+    ordered = "(parts < other_parts or parts = other_parts and block <= other_block)"
     late_pairs = (
-        members.join(others, "signature")
-        .where(f"doc_id > other_doc_id and component <> other_component and {near}")
-        .select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b")).distinct()
+        blocks.join(others, "first")
+        .where(f"{ordered} and 100 * most >= {percent} * other_least and 100 * other_most >= {percent} * least")
+        .select("members", "other_members")
+        .mapInArrow(_pairs_of_blocks(percent), "a long, b long")
+        .distinct()
     )
     found = found.union(links(late_pairs, "late-links"))
     # A doc_id with several texts belongs to several sets of copies and joins them.
@@ -272,6 +320,15 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
     )
 
 
+def keep_one_per_group(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: of each group the smallest ``doc_id`` stays.
+
+    Rows that share a ``doc_id`` stay or go together; rows without one stay.
+    """
+    dropped = similar_groups(docs, percent, size).where("component_id < doc_id").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(*(docs[c] for c in docs.columns))
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicates among all of ``documents``: five-word shingles, 80 % alike."""
     return similar_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"))

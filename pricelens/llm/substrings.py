@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -76,7 +77,7 @@ def _candidate_windows(window: int):
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in split_words(batch.column(1)):
-                row, runs = _listed(batch.column(2), words.rows)
+                row, runs = _listed(batch.column(batch.num_columns - 1), words.rows)
                 if not len(row):
                     continue
                 total = int(words.first[-1])
@@ -99,14 +100,14 @@ def _candidate_windows(window: int):
     return hashed
 
 
-def _without_repeats(window: int):
+def _without_repeats(window: int, carried: int):
     """Rows of the result, from texts with the starts of windows that other documents hold earlier."""
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in split_words(batch.column(1)):
                 total, count = int(words.first[-1]), len(words.first) - 1
-                row, starts = _listed(batch.column(2), words.rows)
+                row, starts = _listed(batch.column(batch.num_columns - 1), words.rows)
                 repeats = words.first[row] + starts.to_numpy(zero_copy_only=False).astype(np.int64)
                 inside = np.flatnonzero(windows_inside(words.first, window))
                 own = window_hashes(words.hashes, window)[inside]
@@ -125,16 +126,20 @@ def _without_repeats(window: int):
                     [pa.array((begin - words.first[of]).astype(np.int32)), pa.array((end - words.first[of]).astype(np.int32))],
                     ["begin", "end"],
                 )
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(words.rows.start, count),
-                        pa.array(np.diff(words.first).astype(np.int64)),
-                        pa.array(np.bincount(docs[removed], minlength=count).astype(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(bounds), intervals),
-                        joined_words(words, ~removed).cast(pa.string()),
-                    ],
-                    ["doc_id", "n_words", "n_removed", "removed", "kept_text"],
-                )
+                part = batch.slice(words.rows.start, count)
+                n_removed = pa.array(np.bincount(docs[removed], minlength=count).astype(np.int64))
+                columns = [
+                    part.column(0),
+                    pa.array(np.diff(words.first).astype(np.int64)),
+                    n_removed,
+                    pa.ListArray.from_arrays(pa.array(bounds), intervals),
+                    joined_words(words, ~removed).cast(pa.string()),
+                ]
+                if carried:
+                    columns[4] = pc.if_else(pc.equal(n_removed, 0), part.column(1), columns[4])
+                    columns += [part.column(2 + k) for k in range(carried)]
+                names = ["doc_id", "n_words", "n_removed", "removed", "kept_text", *(f"carried_{k}" for k in range(carried))]
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     return cleaned
 
@@ -149,8 +154,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     share a ``doc_id`` count as versions of one document: a window repeated in one is
     removed at that place in all. Rows without ``doc_id`` are only compared with themselves.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    runs = texts.where("doc_id is not null").mapInArrow(_anchor_runs(window), "anchor long, doc_id long, first int, windows int")
+    return _cleaned(docs, window, [])
+
+
+def _cleaned(docs: DataFrame, window: int, carried: list[str]) -> DataFrame:
+    others = [F.col(f"`{c}`").alias(f"carried_{k}") for k, c in enumerate(carried)]
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *others)
+    runs = texts.where("doc_id is not null").select("doc_id", "text").mapInArrow(_anchor_runs(window), "anchor long, doc_id long, first int, windows int")
     shared = runs.groupBy("anchor").count().where("count > 1").select("anchor")
     places = runs.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
     # Both joins read the same two columns, so the texts are shuffled once and used twice.
@@ -163,7 +173,22 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
         .agg(F.collect_list("start").alias("starts"))
     )
     result = "doc_id long, n_words long, n_removed long, removed array<struct<begin int, end int>>, kept_text string"
-    return texts.join(repeats, "doc_id", "left").mapInArrow(_without_repeats(window), result)
+    result += "".join(f", carried_{k} {docs.schema[c].dataType.simpleString()}" for k, c in enumerate(carried))
+    return texts.join(repeats, "doc_id", "left").mapInArrow(_without_repeats(window, len(carried)), result)
+
+
+def drop_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
+    """The rows and columns of ``docs``, ``text`` without its repeated passages.
+
+    A text that loses nothing stays as it is; in others the words left are joined by one
+    space. ``n_chars``, if present, is counted anew.
+    """
+    carried = [c for c in docs.columns if c not in ("doc_id", "text")]
+    cleaned = _cleaned(docs, window, carried)
+    named = {"doc_id": F.col("doc_id"), "text": F.col("kept_text")} | {c: F.col(f"carried_{k}") for k, c in enumerate(carried)}
+    if "n_chars" in named:
+        named["n_chars"] = F.when(F.col("n_removed") == 0, named["n_chars"]).otherwise(F.length("kept_text"))
+    return cleaned.select(*(named[c].cast(docs.schema[c].dataType).alias(c) for c in docs.columns))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
