@@ -38,7 +38,7 @@ FREQUENT_LISTED = 1 << 20
 #: Tokens are 48 bits wide in the index; full hashes decide about a pair.
 _INDEX_BITS = np.uint64(16)
 #: Documents compared with each other by one task at a time.
-BLOCK_DOCUMENTS = 512
+BLOCK_DOCUMENTS = 128
 
 
 def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
