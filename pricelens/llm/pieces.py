@@ -93,7 +93,7 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, np.ndarray] = {}
+        known: dict[str, bytes] = {}
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
@@ -101,22 +101,32 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 if len(known) > REMEMBERED_WORDS:
                     known = {}
                 new = sorted({w for words in cut for w in words if w not in known})
-                known.update(zip(new, (np.array(ids, np.int32) for ids in best_pieces(new, vocabulary)), strict=True))
-                rows = [np.concatenate([known[w] for w in words]) if words else np.zeros(0, np.int32) for words in cut]
-                bounds = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(rows)))], ["doc_id", "piece_ids"])
+                known.update(zip(new, (np.array(ids, np.int32).tobytes() for ids in best_pieces(new, vocabulary)), strict=True))
+                rows = [b"".join(map(known.__getitem__, words)) for words in cut]
+                bounds = np.concatenate([[0], np.cumsum([len(r) // 4 for r in rows])]).astype(np.int32)
+                ids = pa.array(np.frombuffer(b"".join(rows), np.int32))
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(pa.array(bounds), ids)], ["doc_id", "piece_ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, "doc_id long, piece_ids array<int>")
 
 
 def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``encoded`` with ``text``: the pieces joined, without the mark before the text. Null ids give an empty text."""
-    texts = vocabulary.texts
+    letters = np.frombuffer(b"".join(vocabulary.texts), np.uint8)
+    sizes = np.array([len(t) for t in vocabulary.texts], dtype=np.int64)
+    starts = np.cumsum(sizes) - sizes
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            joined = [b"".join(map(texts.__getitem__, ids or []))[1:].decode("utf-8", "replace") for ids in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(joined, pa.string())], ["doc_id", "piece_ids", "text"])
+            for first in range(0, batch.num_rows, 256):
+                part = batch.slice(first, 256)
+                ids = part.column(1).flatten().to_numpy()
+                ends = np.concatenate([[0], np.cumsum(sizes[ids])])
+                raw = letters[np.repeat(starts[ids] - ends[:-1], sizes[ids]) + np.arange(ends[-1])].tobytes()
+                counts = part.column(1).value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+                bounds = ends[np.concatenate([[0], np.cumsum(counts)])].tolist()
+                joined = [raw[s + 1: e].decode("utf-8", "replace") for s, e in zip(bounds, bounds[1:], strict=False)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(joined, pa.string())], ["doc_id", "piece_ids", "text"])
 
     return encoded.select("doc_id", "piece_ids").mapInArrow(decode, "doc_id long, piece_ids array<int>, text string")
 

@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
-from pricelens.llm.personal_data import KINDS, find_personal_data, find_spans, mask_personal_data, pattern_spans, train_tagger
+from pricelens.llm.personal_data import (
+    KINDS,
+    find_personal_data,
+    find_spans,
+    mask_personal_data,
+    pattern_spans,
+    personal_data_report,
+    train_tagger,
+)
 from tests.llm.odd_rows import SCHEMA, documents, sample_texts
 
 PLAIN = {
@@ -69,3 +78,14 @@ def test_odd_rows(spark):
     masked = mask_personal_data(docs, None).collect()
     assert [r.text for r in masked] == [r.text and r.text.replace("x@y.zz", "<email>") for r in docs.collect()]
     assert find_personal_data(spark.createDataFrame([], SCHEMA), None).count() == 0
+
+
+def test_report_counts_every_document(spark, data_root):
+    rows = personal_data_report(spark, f"{data_root}/sf0.001").collect()
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").collect()}
+    assert len(rows) == len(texts)
+    for row in rows:
+        spans = plain_spans(texts[row.doc_id])
+        listed = ",".join(f"{KINDS[k]}:{s}:{e}" for s, k, e in spans)
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [sum(k == n for _, k, _ in spans) for n in range(4)]
