@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 _WS = r"[\s\x1c-\x1f]"
 
 # Plain decimal text: optional minus, digits, optionally a dot and digits.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Text that reads as an integer: optional sign, digits, optional fraction.
 INTEGER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"

@@ -74,6 +74,8 @@ def _pager_links(batches):
         rows = {name: [] for name in schema.names}
         for page_id, html in zip(batch.column("page_id").to_pylist(), batch.column("html").to_pylist()):
             for order, number in enumerate(pager_numbers(html), 1):
+                if number is not None and number >= 2**31:
+                    continue  # no page has such a number; the column is an INT
                 for name, value in zip(schema.names, (page_id, order, number)):
                     rows[name].append(value)
         yield pa.RecordBatch.from_pydict(rows, schema=schema)

@@ -277,9 +277,11 @@ def run_daily_crawl_load(spark: SparkSession, pages: DataFrame, shops: DataFrame
     offers, rejects = daily_offers(pages, shops, run_dates, materialize=True)
     rejects.write.mode("append").parquet(f"{work_location}/rejects")
     stage_offers_json(offers, f"{work_location}/staging")
-    staged = read_staged_offers(spark, f"{work_location}/staging")
-    if run_dates is not None:
-        staged = staged.where(F.col("download").isin([str(d) for d in run_dates]))
+    # Earlier runs' stagings stay in the folder; only what this run extracted is loaded.
+    triple = [F.col(c).cast("string").alias(c) for c in ("source", "line", "download")]
+    extracted = offers.select(*triple).distinct()
+    staged = read_staged_offers(spark, f"{work_location}/staging").withColumn("download", F.col("download").cast("string"))
+    staged = staged.join(extracted, ["source", "line", "download"], "left_semi")
     batch = normalize.normalize_offers(staged, keep=("line",)).checkpoint(eager=True)
     snapshot_csv.write_snapshot_csv(batch, f"{work_location}/snapshot")
     order = [F.col(c).asc_nulls_first() for c in ("source", "download", "line", "title", "price", "availability",

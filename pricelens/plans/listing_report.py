@@ -112,8 +112,9 @@ def page_summary(spark: SparkSession, tables_dir: str, page: int = 1, size: int
     """Total listing rows, page count, and previous and next page numbers for one page."""
     if size < 1:
         raise ValueError("size must be at least 1")
-    rows = listing.listing_rows(read_history(spark, tables_dir), shop, search)
-    total = rows.agg(F.count(F.lit(1)).alias("total"))
+    # Every listed product has statistics, so counting the products needs none of them.
+    rows = listing.listing_candidates(read_history(spark, tables_dir), shop, search)
+    total = rows.select("title", "source").distinct().agg(F.count(F.lit(1)).alias("total"))
     pages = F.when(F.col("total") == 0, F.lit(0)).otherwise(F.ceil(F.col("total") / F.lit(size))).cast("int")
     return total.select(
         "total",

@@ -21,11 +21,14 @@ OFFER_COLUMNS = ["file_id", "position", "title", "price", "status", "source", "d
 
 
 def _elements(body: Column) -> Column:
-    return F.from_json(body, "array<string>")
+    # Wrapped in one more array, a body with text after its own array no longer parses to one element.
+    whole = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")) == 1
+    return F.when(whole, F.from_json(body, "array<string>"))
 
 
 def _is_object(element: Column) -> Column:
-    return F.ltrim(element).startswith("{")
+    return F.coalesce(
+        F.ltrim(element).startswith("{") & F.from_json(element, "map<string,string>").isNotNull(), F.lit(False))
 
 
 def price_is_number(element: Column) -> Column:

@@ -13,7 +13,8 @@ SNAPSHOT_SCHEMA = (
     "download DATE, price DECIMAL(18,2), source STRING, title STRING, availability INT, comments STRING"
 )
 SNAPSHOT_COLUMNS = ["download", "price", "source", "title", "availability", "comments"]
-_CSV = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "dateFormat": "yyyy-MM-dd"}
+_CSV = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "dateFormat": "yyyy-MM-dd",
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_snapshot_csv(offers: DataFrame, location: str, single_file: bool = False) -> None:
