@@ -147,15 +147,17 @@ def approx_price_quantiles(history: DataFrame, accuracy: int = 10_000) -> DataFr
 # The error measure |f - a| / max(a, 0.01) caps the cost of forecasting too
 # low at 1 but not the cost of forecasting too high, and its minimiser over a
 # sample of past prices is their median weighted by 1 / max(price, 0.01).
-# So every candidate but the naive one is a (weighted) median of the last k
-# days, capped at the last known price: (kind, k).
+# So the candidates but the naive one are (weighted) medians of the last k
+# days and the mean of all earlier days under the same weights, each capped at the
+# last known price: (kind, k).
 FORECASTERS = {
     "naive": ("last", 1),
     "capped_median_7": ("median", 7),
     "capped_wmedian_7": ("wmedian", 7),
     "capped_wmedian_28": ("wmedian", 28),
+    "capped_wmean_all": ("wmean", None),
 }
-_LONGEST = max(k for _, k in FORECASTERS.values())
+_LONGEST = max(k for _, k in FORECASTERS.values() if k)
 
 
 def _array_median(sorted_values):
@@ -183,44 +185,48 @@ def _array_weighted_median(sorted_values):
 
 
 def _forecast_columns(past) -> list:
-    """One column per forecaster, from the list of the last priced days' prices."""
+    """One column per forecaster, from the list of the last priced days' prices and the
+    weighted mean ``_wmean`` of all earlier ones."""
     naive = F.try_element_at(past, F.lit(-1))
     out = []
     for name, (kind, k) in FORECASTERS.items():
         if kind == "last":
             out.append(naive.alias(name))
             continue
+        if kind == "wmean":
+            out.append(F.least(naive, F.col("_wmean")).alias(name))
+            continue
         recent = F.sort_array(F.slice(past, F.greatest(F.size(past) - (k - 1), F.lit(1)), k))
         summary = _array_median(recent) if kind == "median" else _array_weighted_median(recent)
         out.append(F.least(naive, summary).alias(name))
     return out
 
 
-def next_price_forecast(history: DataFrame, backtest_days: int = 7) -> DataFrame:
+def next_price_forecast(history: DataFrame) -> DataFrame:
     """Forecast each product's day price on the latest scrape day L from days before L.
 
-    Each forecaster's mean absolute percentage error is measured on the last
-    ``backtest_days`` scrape days before L (each forecast again using only
-    earlier days); the one with the lowest error, naive on ties, forecasts L.
-    Nothing from day L enters the choice or the features.
+    Each forecaster's mean absolute percentage error is measured on every scrape day
+    before L (each forecast again using only earlier days); the one with the lowest
+    error, naive on ties, forecasts L. Nothing from day L enters the choice or the features.
     """
     days = Window.partitionBy(*PRODUCT).orderBy("download")
-    dp = day_prices(history)
+    earlier = days.rowsBetween(Window.unboundedPreceding, -1)
+    dp = day_prices(history).withColumn("_price", F.col("day_price").cast("double"))
     latest = history.select(F.max("download")).scalar()
-    calendar = dp.select("download").distinct().where(F.col("download") < latest)
-    recent = calendar.orderBy(F.col("download").desc()).limit(backtest_days)
-    # The window sees every day; only the backtest days and L go on to the array
-    # work, and the result is materialised once for scoring and forecasting.
-    with_past = dp.select(*PRODUCT, "download", "day_price", F.collect_list(F.col("day_price").cast("double")).over(
-        days.rowsBetween(-_LONGEST, -1)).alias("_past"))
-    needed = with_past.where(F.col("download") >= recent.select(F.min("download")).scalar())
-    feats = needed.select(*PRODUCT, "download", "day_price", *_forecast_columns(F.col("_past"))).where(
+    weight = F.lit(1.0) / F.greatest(F.col("_price"), F.lit(0.01))
+    with_past = dp.select(
+        *PRODUCT, "download", "day_price",
+        F.collect_list("_price").over(days.rowsBetween(-_LONGEST, -1)).alias("_past"),
+        (F.sum(F.col("_price") * weight).over(earlier) / F.sum(weight).over(earlier)).alias("_wmean"),
+    )
+    # Materialised once for scoring and forecasting.
+    feats = with_past.select(*PRODUCT, "download", "day_price", *_forecast_columns(F.col("_past"))).where(
         F.col("naive").isNotNull()).checkpoint(eager=True)
 
     def error(c):
         return F.abs(F.col(c).cast("double") - F.col("day_price").cast("double")) / F.greatest(
             F.col("day_price").cast("double"), F.lit(0.01))
-    scores = feats.join(recent, "download", "left_semi").agg(
+    scores = feats.where(F.col("download") < latest).agg(
         *[F.avg(error(name)).alias(name) for name in FORECASTERS]
     )
     ranked = F.array_sort(F.array(*[
