@@ -88,3 +88,15 @@ def listing_rows(
         stats = price_stats(history.where(F.col("title").isNotNull() & F.col("source").isNotNull()))
     joined = join_offer_stats(offers, stats)
     return joined.withColumn("trend", trend(F.col("price"), F.col("avg_price")))
+
+
+def with_page_stats(page: DataFrame, history: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+    """Offers of one listing page beside their products' all-time statistics and trend.
+
+    Only the page's products are aggregated. They are broadcast: ``page`` must be a page,
+    whose row count the caller has set. An offer that a given ``stats`` table does not know
+    yet keeps its place with null statistics.
+    """
+    if stats is None:
+        stats = price_stats(history.join(F.broadcast(page.select(*PRODUCT).distinct()), PRODUCT, "left_semi"))
+    return page.join(stats, PRODUCT, "left").withColumn("trend", trend(F.col("price"), F.col("avg_price")))

@@ -7,9 +7,6 @@ group is split over many tasks, numbers rows inside each partition, and adds
 the count of the group's rows in earlier partitions, taken from a small
 per-partition count table. The order columns must end in a unique key so the
 order is total and positions are stable across recomputation.
-
-``top_rows`` is the short path for the first ``n`` positions of one ordering:
-Spark keeps the best ``n`` per task and merges them (``TakeOrderedAndProject``).
 """
 
 from __future__ import annotations
@@ -69,29 +66,18 @@ def rank_rows(
     )
 
 
-def top_rows(df: DataFrame, order: Sequence[Column], n: int, name: str = "position") -> DataFrame:
-    """The first ``n`` rows of ``order`` with their positions."""
-    best = df.orderBy(*order).limit(n)
-    return best.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
-
-
 def page_bounds(page: int, size: int) -> tuple[int, int]:
     """First and last position of a 1-based page."""
     return (page - 1) * size + 1, page * size
 
 
-def page_of(df: DataFrame, order: Sequence[Column], page: int, size: int = 10, name: str = "position",
-            top_k_limit: int = 100_000) -> DataFrame:
+def page_of(df: DataFrame, order: Sequence[Column], page: int, size: int = 10, name: str = "position") -> DataFrame:
     """One 1-based page of ``df`` in ``order``; a page or size below 1 gives no rows.
 
-    Shallow pages use a distributed top-k; deep pages use ``rank_rows`` so no
-    task ever holds more than its share of the sorted rows.
+    Every page comes from ``rank_rows``, so the last page of a long result costs each
+    task no more than the first.
     """
     if page < 1 or size < 1:
         return df.withColumn(name, F.lit(None).cast("long")).where(F.lit(False))
     first, last = page_bounds(page, size)
-    if last <= top_k_limit:
-        ranked = top_rows(df, order, last, name)
-    else:
-        ranked = rank_rows(df, order, name=name)
-    return ranked.where(F.col(name).between(first, last))
+    return rank_rows(df, order, name=name).where(F.col(name).between(first, last))

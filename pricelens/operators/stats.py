@@ -1,7 +1,8 @@
 """Price statistics over the history.
 
-Means are computed exactly: prices are summed as whole cents in a LONG and
-the rounded mean is integer arithmetic on (sum, count). Decimal ``avg`` would
+Means are computed exactly: prices are summed as whole cents in a 38-digit
+decimal, which no table can overflow, and the rounded mean is integer
+arithmetic on (sum, count). Decimal ``avg`` would
 first round the quotient to six places, and a mean just below a half cent
 would then round the wrong way; a product with tens of thousands of
 observations is enough for that.
@@ -32,7 +33,7 @@ def cents(price: Column) -> Column:
 
 def cents_sum_and_count(price: str = "price") -> list[Column]:
     """Partial-aggregatable pieces of an exact mean: ``_cents`` and ``_n``."""
-    return [F.sum(cents(F.col(price))).alias("_cents"), F.count(price).alias("_n")]
+    return [F.sum(cents(F.col(price)).cast("decimal(28,0)")).alias("_cents"), F.count(price).alias("_n")]
 
 
 def rounded_mean_from_parts(cents_col: str = "_cents", n_col: str = "_n") -> Column:
@@ -47,9 +48,7 @@ def rounded_mean_from_parts(cents_col: str = "_cents", n_col: str = "_n") -> Col
 
 def mean_from_parts(cents_col: str = "_cents", n_col: str = "_n") -> Column:
     """Unrounded mean as a double; null when there is no price."""
-    # DECIMAL(20,0) operands leave 18 fractional digits in the quotient before the cast.
-    exact = F.col(cents_col).cast("decimal(20,0)") / (F.col(n_col).cast("decimal(20,0)") * F.lit(100))
-    return F.when(F.col(n_col) > 0, exact.cast("double"))
+    return F.when(F.col(n_col) > 0, F.col(cents_col).cast("double") / (F.col(n_col).cast("double") * F.lit(100)))
 
 
 def price_stats(history: DataFrame, keys: list[str] | None = None) -> DataFrame:

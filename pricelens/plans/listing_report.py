@@ -31,9 +31,9 @@ def market_listing_page(
     """One page of the listing: latest-day offers, filtered, searched, one per product,
     with all-time min, max, rounded mean and trend, sorted and positioned."""
     field, order = listing.parse_sort_option(sort)
-    rows = listing.listing_rows(history, shop, search, stats_table)
-    paged = ranking.page_of(rows, listing.sort_key(field, order), page, size)
-    return paged.select(F.col("position").cast("int").alias("position"), *LISTING_COLUMNS[1:])
+    offers = listing.distinct_offers(listing.listing_candidates(history, shop, search))
+    paged = ranking.page_of(offers, listing.sort_key(field, order), page, size)
+    return listing.with_page_stats(paged, history, stats_table).select(F.col("position").cast("int").alias("position"), *LISTING_COLUMNS[1:])
 
 
 def market_listing(spark: SparkSession, tables_dir: str, shop: str = "All", search: str = "",
@@ -101,10 +101,8 @@ def paginate(spark: SparkSession, tables_dir: str, page: int = 1, size: int = 10
     field, order = listing.parse_sort_option(sort)
     history = read_history(spark, tables_dir)
     keyed = F.col("title").isNotNull() & F.col("source").isNotNull()
-    joined = listing.join_offer_stats(filters.latest_snapshot(history).where(keyed),
-                                      stats.price_stats(history.where(keyed)))
-    paged = ranking.page_of(joined, listing.sort_key(field, order), page, size)
-    return paged.select(F.col("position").cast("int").alias("position"), *SORTED_COLUMNS[1:])
+    paged = ranking.page_of(filters.latest_snapshot(history).where(keyed), listing.sort_key(field, order), page, size)
+    return listing.with_page_stats(paged, history).select(F.col("position").cast("int").alias("position"), *SORTED_COLUMNS[1:])
 
 
 def page_summary(spark: SparkSession, tables_dir: str, page: int = 1, size: int = 10,

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from pricelens.operators import stats
 from pricelens.plans import listing_report as lr
 from pricelens.plans import stated_sql
 from tests.helpers import assert_same_rows, write_history
@@ -67,3 +68,10 @@ def test_page_summary(spark, small):
 def test_against_sql(spark, data_root, name):
     tables = f"{data_root}/sf0.01"
     assert_same_rows(getattr(lr, name)(spark, tables), tables, stated_sql(name))
+
+
+def test_mean_of_the_largest_prices(spark):
+    top = Decimal("9999999999999999.99")
+    rows = spark.createDataFrame([("a", "MTG", top)] * 12 + [("b", "MTG", -top)] * 12, "title string, source string, price decimal(18,2)")
+    got = {r.title: r for r in stats.price_stats(rows).collect()}
+    assert got["a"].avg_price == got["a"].max_price == top and got["b"].avg_price == -top

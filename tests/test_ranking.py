@@ -49,6 +49,6 @@ def test_global_rank_and_pages(spark):
     ranked = {r.id: r.position for r in rank_rows(df, order, partitions=5).collect()}
     expected = [r[0] for r in sorted(rows, key=lambda r: (-r[2], r[0]))]
     assert [ranked[i] for i in expected] == list(range(1, 2501))
-    pages = [sorted(r.position for r in page_of(df, order, p, 100, top_k_limit=1000).collect()) for p in (1, 12, 25)]
+    pages = [sorted(r.position for r in page_of(df, order, p, 100).collect()) for p in (1, 12, 25)]
     assert pages == [list(range(1, 101)), list(range(1101, 1201)), list(range(2401, 2501))]
     assert page_of(df, order, 26, 100).count() == 0 and page_of(df, order, 0, 100).count() == 0
