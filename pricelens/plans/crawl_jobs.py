@@ -48,10 +48,11 @@ def complete_runs(pages: DataFrame, shops: DataFrame) -> DataFrame:
         F.col("_n") == shop_count).select(*RUN)
 
 
-def discovered_pages(pages: DataFrame) -> DataFrame:
-    """Page requests read from every successful paged-layout landing page's pager."""
-    landing = pages.where((F.col("layout") == ex.PAGED) & (F.col("kind") == "landing")).select(
-        "page_id", *RUN, "listing_url")
+def discovered_pages(pages: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Page requests read from the pagers of successful paged-layout landing pages (only of
+    those also in ``among``, if given)."""
+    landing = (pages if among is None else among).where(
+        (F.col("layout") == ex.PAGED) & (F.col("kind") == "landing")).select("page_id", *RUN, "listing_url")
     links = ex.pager_links(pages)
     url = F.concat(F.replace(F.col("listing_url"), F.lit("{line}"), F.col("line")), F.lit("?page="),
                    F.col("page").cast("string"))
@@ -68,12 +69,14 @@ def _latest_success(pages: DataFrame) -> DataFrame:
 
 
 def counted_pages(pages: DataFrame, shops: DataFrame) -> DataFrame:
-    """Pages whose cards a run counts: shown numbered pages of paged shops and the landing
-    page of single-page shops, in complete runs, latest successful fetch only."""
-    runs = complete_runs(pages, shops)
-    in_runs = pages.join(runs, RUN, "left_semi")
-    latest = _latest_success(in_runs)
-    shown = discovered_pages(latest).select(*RUN, "page").distinct()
+    """Pages whose cards a run counts, without their html: shown numbered pages of paged shops
+    and the landing page of single-page shops, in complete runs, latest successful fetch only.
+
+    The html is only read where the pagers are parsed; choosing pages shuffles their metadata.
+    """
+    fetches = pages.drop("html")
+    latest = _latest_success(fetches.join(complete_runs(fetches, shops), RUN, "left_semi"))
+    shown = discovered_pages(pages, latest).select(*RUN, "page").distinct()
     paged = latest.where((F.col("layout") == ex.PAGED) & (F.col("kind") == "page")).join(
         shown, [*RUN, "page"], "left_semi")
     single = latest.where((F.col("layout") == ex.SINGLE_PAGE) & (F.col("kind") == "landing"))
@@ -82,9 +85,10 @@ def counted_pages(pages: DataFrame, shops: DataFrame) -> DataFrame:
 
 # ---- cards with their parse results ----------------------------------------------------------
 
-def checked_cards(pages: DataFrame) -> DataFrame:
-    """Every card of the given pages with its parsed price, status and first failure reason."""
-    info = pages.select("page_id", "source", "download", "line", "page")
+def checked_cards(pages: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Every card of the given pages (only of those also in ``among``, if given) with its
+    parsed price, status and first failure reason. Each page is parsed where it is scanned."""
+    info = (pages if among is None else among).select("page_id", "source", "download", "line", "page")
     paged = ex.paged_cards(pages)
     price, price_error = ex.parse_comma_price(F.col("price_text"))
     status, status_error = ex.parse_stock_label(F.col("stock_text"))
@@ -116,7 +120,7 @@ def daily_offers(pages: DataFrame, shops: DataFrame, run_dates=None,
     """
     if run_dates is not None:
         pages = pages.where(F.col("download").isin([F.lit(d).cast("date") for d in run_dates]))
-    cards = checked_cards(counted_pages(pages, shops))
+    cards = checked_cards(pages, counted_pages(pages, shops))
     if materialize:
         cards = cards.checkpoint(eager=True)
     offers = raw_offers(cards)
@@ -131,24 +135,47 @@ STAGED_SCHEMA = "Title STRING, Price DOUBLE, Status STRING, Source STRING, Downl
 
 
 def stage_offers_json(offers: DataFrame, location: str) -> None:
-    """Write offers as UTF-8 JSON Lines, one folder per (shop, line, day); a folder written
-    again is replaced and the others stay (dynamic partition overwrite)."""
-    out = offers.select(
+    """Write one UTF-8 file holding a JSON array per (shop, line, day), one offer a line.
+
+    A triple written again is replaced and the others stay (dynamic partition overwrite).
+    The array is written line by line in card order, so no task holds a whole one.
+    """
+    triple, card = ["shop", "product_line", "day"], ["page", "position"]
+    record = F.to_json(F.struct(
         F.col("title").alias("Title"), F.col("price").alias("Price"), F.col("status").alias("Status"),
-        F.col("source").alias("Source"), F.col("download").alias("Download"),
-        F.col("source").alias("shop"), F.col("line").alias("product_line"), F.col("download").alias("day"))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("shop", "product_line", "day").json(location))
+        F.col("source").alias("Source"), F.col("download").alias("Download")), {"ignoreNullFields": "false"})
+    lines = offers.select(
+        F.col("source").alias("shop"), F.col("line").alias("product_line"), F.col("download").alias("day"), *card,
+        record.alias("_record")).repartition(*triple)
+    in_order = Window.partitionBy(*triple).orderBy(*card)
+    opening = F.when(F.lag(F.lit(1)).over(in_order).isNull(), "[").otherwise("")
+    closing = F.when(F.lead(F.lit(1)).over(in_order).isNull(), "]").otherwise(",")
+    (lines.withColumn("value", F.concat(opening, "_record", closing))
+     .sortWithinPartitions(*triple, *card).select("value", *triple)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*triple).text(location))
 
 
 def read_staged_offers(spark: SparkSession, location: str) -> DataFrame:
     """Staged offers read back with the declared offer schema and their line."""
-    staged = spark.read.schema(f"{STAGED_SCHEMA}, shop STRING, product_line STRING, day STRING").json(location)
+    staged = spark.read.schema(f"{STAGED_SCHEMA}, shop STRING, product_line STRING, day STRING").json(
+        location, multiLine=True)
     return staged.select(
         F.col("Title").alias("title"), F.col("Price").alias("price"), F.col("Status").alias("status"),
         F.col("Source").alias("source"), F.col("Download").alias("download"), F.col("product_line").alias("line"))
 
 
+def stage_runs(pages: DataFrame, shops: DataFrame, location: str, run_dates=None) -> DataFrame:
+    """Extract the complete runs of ``run_dates`` (default: all) and return their offers.
+
+    Offers are staged under ``<location>/staging``, rejected cards are added to
+    ``<location>/rejects`` with their reason. The cards are parsed once for both.
+    """
+    offers, rejects = daily_offers(pages, shops, run_dates, materialize=True)
+    rejects.write.mode("append").parquet(f"{location}/rejects")
+    stage_offers_json(offers, f"{location}/staging")
+    return offers
+
+
 # ---- jobs over the stored tables --------------------------------------------------------------
 
 def complete_crawls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,10 +233,12 @@ def stamp_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.date_format("download", "yyyy-MM-dd").alias("download"))
 
 
-def extract_daily_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw offers of every complete crawl run."""
+def extract_daily_offers(spark: SparkSession, tables_dir: str, run_date=None, location: str | None = None) -> DataFrame:
+    """Raw offers of the complete crawl runs of ``run_date`` (default: every day), also staged
+    as JSON under ``location`` (default: a fresh work folder)."""
     pages, shops = _pages(spark, tables_dir)
-    return daily_offers(pages, shops)[0].select(*RAW_OFFER_COLUMNS)
+    offers = stage_runs(pages, shops, location or new_work_dir(spark, "extracted"), None if run_date is None else [run_date])
+    return offers.select(*RAW_OFFER_COLUMNS)
 
 
 def card_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,12 +273,11 @@ def crawl_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     shown_counts = shown.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias("_shown"))
     ok_counts = shown.join(fetched, [*keys, "page"], "left_semi").groupBy(*keys).agg(
         F.count(F.lit(1)).cast("int").alias("_ok"))
-    offers, rejects = daily_offers(pages, shops)
-    card_counts = offers.withColumn("download", F.col("download").cast("date")).groupBy(*keys).agg(
-        F.count(F.lit(1)).cast("int").alias("_cards"))
-    reject_counts = rejects.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias("_rejected"))
+    card_counts = checked_cards(pages, counted_pages(pages, shops)).groupBy(*keys).agg(
+        F.count_if(F.col("reason").isNull()).cast("int").alias("_cards"),
+        F.count_if(F.col("reason").isNotNull()).cast("int").alias("_rejected"))
     out = (fetches.join(runs, RUN, "left").join(shown_counts, keys, "left").join(ok_counts, keys, "left")
-           .join(card_counts, keys, "left").join(reject_counts, keys, "left"))
+           .join(card_counts, keys, "left"))
     single = F.col("layout") == ex.SINGLE_PAGE
     landing = F.when(F.col("_landing_ok"), 1).otherwise(0)
     return out.select(
@@ -274,9 +302,7 @@ def run_daily_crawl_load(spark: SparkSession, pages: DataFrame, shops: DataFrame
     if absent) with new ids. Returns the appended rows.
     """
     pages = ex.with_layout(spread_for_cpu(pages), shops)
-    offers, rejects = daily_offers(pages, shops, run_dates, materialize=True)
-    rejects.write.mode("append").parquet(f"{work_location}/rejects")
-    stage_offers_json(offers, f"{work_location}/staging")
+    offers = stage_runs(pages, shops, work_location, run_dates)
     # Earlier runs' stagings stay in the folder; only what this run extracted is loaded.
     triple = [F.col(c).cast("string").alias(c) for c in ("source", "line", "download")]
     extracted = offers.select(*triple).distinct()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import pytest
@@ -154,3 +155,25 @@ def test_extraction_runs_on_stored_pages(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     cards = cj.extract_offers_mtg(spark, tables)
     assert cards.count() > 0 and cards.where(F.col("title_text").isNull() & F.col("error").isNull()).count() == 0
+
+
+def test_each_staged_file_is_one_array(spark, crawl, tmp_path):
+    location = str(tmp_path / "run")
+    for run_date in ("2024-03-02", "2024-03-02", "2024-03-01"):
+        offers = cj.extract_daily_offers(spark, crawl, run_date, location).count()
+        assert offers == (4 if run_date == "2024-03-02" else 0)
+    files = list((tmp_path / "run" / "staging").rglob("part-*"))
+    arrays = [json.loads(f.read_text(encoding="utf-8")) for f in files]
+    assert sorted(len(a) for a in arrays) == [1, 3]
+    mtg = next(a for a in arrays if len(a) == 3)
+    assert mtg[0] == {"Title": "Oak Tower", "Price": 80.5, "Status": "3", "Source": "MTG", "Download": "2024-03-02"}
+    assert [o["Title"] for o in mtg] == ["Oak Tower", "Gone", "Mill & Co"]
+    assert "Produkt niedostępny" in "".join(f.read_text(encoding="utf-8") for f in files)
+
+
+def test_html_is_parsed_before_any_shuffle(spark, crawl):
+    pages, shops = cj._pages(spark, crawl)
+    plan = cj.daily_offers(pages, shops)[0]._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and not any("html" in line for line in windows)
+    assert plan.count("MapInArrow") == 3  # pagers, paged cards, single-page cards
