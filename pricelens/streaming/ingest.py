@@ -6,14 +6,16 @@ read as a stream in landing order. Each micro-batch
 * lists bodies that are not JSON arrays of objects under ``quarantine/``,
 * keeps the newest landing of each path within the batch,
 * normalises the offers exactly as the daily load does, and
-* numbers them above every id already stored (the base history and all
-  earlier batches), writing them with their path and landing time to
-  ``batches/batch_id=<id>``.
+* numbers them above every id already given, writing them with their path and
+  landing time to ``batches/batch_id=<id>``, and
+* logs the highest id so far under ``ids/`` and every landing, loadable or not,
+  under ``landings/``, so later batches read neither the history nor old offers.
 
 Every write of a batch goes to a folder named by its batch id and is an
 overwrite, so a batch replayed after a restart replaces its own output and
 nothing is lost or applied twice. Readers see the base history plus, for
-each path, only the rows of its newest landing.
+each path, only the rows of its newest landing; one that holds no offers or does not
+parse leaves the path without rows.
 """
 
 from __future__ import annotations
@@ -36,28 +38,35 @@ def read_offer_file_stream(spark: SparkSession, landing: str, files_per_batch: i
     return spark.readStream.schema(OFFER_FILE).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
-def _stored(spark: SparkSession, store: str, before_batch: int | None = None) -> DataFrame:
-    schema = _STORED_SCHEMA
-    if not history_store.table_exists(spark, f"{store}/batches", schema):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema).parquet(f"{store}/batches")
-    return rows if before_batch is None else rows.where(F.col("batch_id") < before_batch)
+_LANDING_SCHEMA = "path string, landed_at timestamp, file_id long, batch_id long"
 
 
-def _max_id(base: DataFrame, earlier: DataFrame) -> int:
-    return max(history_store.max_id(base), history_store.max_id(earlier))
+def _read(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """A folder of batch outputs, empty before the first batch."""
+    if not history_store.table_exists(spark, location, schema):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(location)
 
 
 def ingest_batch(spark: SparkSession, files: DataFrame, batch_id: int, base: DataFrame, store: str) -> None:
     """Load one micro-batch of landed files (idempotent per ``batch_id``)."""
-    offer_json.unparseable_files(files).write.mode("overwrite").parquet(f"{store}/quarantine/batch_id={batch_id}")
+    def write(rows: DataFrame, log: str) -> None:
+        rows.write.mode("overwrite").parquet(f"{store}/{log}/batch_id={batch_id}")
+
+    write(offer_json.unparseable_files(files), "quarantine")
     newest = offer_json.loadable_files(files)
     offers = offer_json.scan_offers(newest).join(newest.select("file_id", "path", "landed_at"), "file_id")
     batch = normalize.normalize_offers(offers, keep=("file_id", "position", "path", "landed_at"))
-    start = _max_id(base, _stored(spark, store, before_batch=batch_id))
+    given = _read(spark, f"{store}/ids", "top_id long, batch_id long").where(F.col("batch_id") < batch_id)
+    start = given.agg(F.max("top_id")).first()[0]
+    if start is None:
+        start = history_store.max_id(base)
     numbered = history_store.assign_ids(batch, start, [F.col(c).asc() for c in _ORDER])
-    numbered.select(*HISTORY_COLUMNS, "path", "landed_at", "file_id").write.mode("overwrite").parquet(
-        f"{store}/batches/batch_id={batch_id}")
+    write(numbered.select(*HISTORY_COLUMNS, "path", "landed_at", "file_id"), "batches")
+    loaded = spark.read.schema(_STORED_SCHEMA).parquet(f"{store}/batches/batch_id={batch_id}")
+    write(loaded.agg(F.coalesce(F.max("id"), F.lit(start)).cast("long").alias("top_id")), "ids")
+    # Last, so that readers never miss a path whose new rows are still being written.
+    write(files.select("path", "landed_at", "file_id"), "landings")
 
 
 def start_ingest(spark: SparkSession, files_stream: DataFrame, base: DataFrame, store: str, checkpoint: str,
@@ -73,8 +82,8 @@ def start_ingest(spark: SparkSession, files_stream: DataFrame, base: DataFrame,
 
 def ingested_history(spark: SparkSession, base: DataFrame, store: str) -> DataFrame:
     """The base history plus the rows of each path's newest landing."""
-    stored = _stored(spark, store)
-    landings = stored.select("path", "landed_at", "file_id").distinct()
+    stored = _read(spark, f"{store}/batches", _STORED_SCHEMA)
+    landings = _read(spark, f"{store}/landings", _LANDING_SCHEMA)
     newest = landings.groupBy("path").agg(F.max(F.struct("landed_at", "file_id")).alias("_n")).select(
         "path", "_n.landed_at", "_n.file_id")
     landed = stored.join(newest, ["path", "landed_at", "file_id"], "left_semi")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.window import Window
 from pricelens.plans import listing_report as lr
 from pricelens.plans import load_jobs as lj
 from pricelens.plans import metrics_report as mr
+from pricelens.schemas import HISTORY, OFFER_FILE
 from pricelens.sources.tables import read_history, read_table
 from pricelens.streaming import ingest, metrics_rollup, price_stats
 from tests.helpers import _close, normalized
@@ -80,3 +82,24 @@ def test_rollup_stream_restart(spark, tables, tmp_path):
     dates = spark.read.parquet(table).select("date", F.to_date("window_start").alias("d")).where(
         F.col("date") != F.col("d"))
     assert dates.count() == 0
+
+
+def test_path_landed_again_without_offers_leaves_no_rows(spark, tmp_path):
+    # Landed files made up for this test.
+    offer = '[{"Title": "Oak", "Price": 2.5, "Status": "3", "Source": "MTG", "Download": "2024-03-0%d"}]'
+    at = lambda minute: datetime(2024, 3, 5, 2, minute)
+    paths = [f"landing/MTG/l{n}/2024-03-01.json" for n in range(3)]
+    landed = [[(n, "MTG", f"l{n}", path, at(n), offer % (n + 1)) for n, path in enumerate(paths)],
+              [(3, "MTG", "l0", paths[0], at(10), "[]"), (4, "MTG", "l1", paths[1], at(11), '[{"Title": ')],
+              [(5, "MTG", "l2", paths[2], at(12), offer % 9)]]
+    base = read_history_rows(spark, 7)
+    store = str(tmp_path / "store")
+    for number, rows in enumerate(landed):
+        for _ in range(2):  # a batch that runs again replaces its own output
+            ingest.ingest_batch(spark, spark.createDataFrame(rows, OFFER_FILE), number, base, store)
+    got = sorted((r.id, r.title, str(r.download)) for r in ingest.ingested_history(spark, base, store).collect())
+    assert got == [(7, "Old", "2024-02-01"), (11, "Oak", "2024-03-09")]
+
+
+def read_history_rows(spark, top_id):
+    return spark.createDataFrame([(top_id, "Old", None, 1, "MTG", date(2024, 2, 1), "x")], HISTORY)
