@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins from
 # runtime sizes (broadcasting only sides measured small) and splits skewed
@@ -49,17 +49,16 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def spread_for_cpu(df, minimum: int | None = None):
-    """Round-robin a freshly read table over at least ``minimum`` partitions (default: the
-    cluster's default parallelism) when its scan has fewer splits, before CPU-heavy per-row
-    work such as parsing.
+#: Partitions that tables are spread over before CPU-heavy parsing; unset leaves them as scanned.
+PARSE_PARTITIONS = "spark.pricelens.parsePartitions"
 
-    Large inputs already arrive in many splits and pass through untouched; a
-    small input in a single file would otherwise be parsed by one task. Apply it
-    to a plain scan only: there the split count comes from the file listing,
-    whereas asking an adaptive plan for its partitions runs its shuffles.
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread a scan over as many partitions as the session's ``PARSE_PARTITIONS`` names.
+
+    Large tables arrive in many splits and need no shuffle before they are parsed, so
+    without the setting nothing moves. Set it where tables are single files of one row
+    group, which one task would otherwise parse alone.
     """
-    target = minimum or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    partitions = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
