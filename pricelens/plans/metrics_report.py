@@ -45,8 +45,7 @@ def metric_timings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metric_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Malformed lines per host and UTC day."""
-    lines = _lines(spark, tables_dir)
-    return metrics.rejects(metrics.parse_lines(lines), lines)
+    return metrics.rejects(metrics.parse_lines(_lines(spark, tables_dir), keep=("line",)))
 
 
 def approx_metric_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
