@@ -310,12 +310,15 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
         .mapInArrow(_pairs_of_blocks(percent), "a long, b long")
         .distinct()
     )
-    found = found.union(links(late_pairs, "late-links"))
-    # A doc_id with several texts belongs to several sets of copies and joins them.
-    found = found.union(copies.where("doc_id <> original").toDF("a", "b"))
-    groups = connected_components(found).withColumnRenamed("node", "doc_id")
+    # Copies follow their original, so only originals are linked. A doc_id with several
+    # texts belongs to several sets of copies and joins them.
+    owners = copies.groupBy("doc_id").agg(F.min("original").alias("original"), F.count("original").alias("sets"))
+    several = copies.join(owners.where("sets > 1").select("doc_id"), "doc_id", "left_semi")
+    found = groups.toDF("a", "b").union(links(late_pairs, "late-links")).union(several.toDF("a", "b"))
+    groups = connected_components(found).withColumnRenamed("node", "original")
+    owners = owners.join(groups, "original", "left").select("doc_id", F.coalesce("component", "original").alias("component"))
     return (
-        profiles.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
+        profiles.select("doc_id", "n_shingles").join(owners, "doc_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
     )
 
