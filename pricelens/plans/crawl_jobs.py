@@ -292,6 +292,16 @@ def crawl_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- the whole daily run ------------------------------------------------------------------------
 
+def crawl_latency_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per crawl run and shop, minutes from first to last fetch and the number of urls fetched again."""
+    urls = read_table(spark, tables_dir, "crawl_pages").groupBy(*RUN, "source", "url").agg(
+        F.count(F.lit(1)).alias("fetches"), F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at"))
+    micros = F.unix_micros(F.max("last_at")) - F.unix_micros(F.min("first_at"))
+    return urls.groupBy(*RUN, "source").agg(
+        (micros / 60e6).alias("minutes"),
+        F.count_if(F.col("url").isNotNull() & (F.col("fetches") > 1)).cast("int").alias("retried"))
+
+
 def run_daily_crawl_load(spark: SparkSession, pages: DataFrame, shops: DataFrame, history_location: str,
                          work_location: str, run_dates=None) -> DataFrame:
     """Pages of complete runs -> rejects and staged JSON -> snapshot CSV -> new history rows.
