@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.llm.words import joined_words, mix, ranges_mask, split_words, window_hashes, windows_inside
+from pricelens.session import new_work_dir
 
 ANCHOR_WORDS = 8
 #: Anchor hashes keep 48 bits: a chance match only sends some windows on to the full comparison.
@@ -153,6 +154,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     words; texts shorter than a window lose none; other columns are ignored. Rows that
     share a ``doc_id`` count as versions of one document: a window repeated in one is
     removed at that place in all. Rows without ``doc_id`` are only compared with themselves.
+    The session needs a checkpoint folder.
     """
     return _cleaned(docs, window, [])
 
@@ -161,8 +163,11 @@ def _cleaned(docs: DataFrame, window: int, carried: list[str]) -> DataFrame:
     others = [F.col(f"`{c}`").alias(f"carried_{k}") for k, c in enumerate(carried)]
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *others)
     runs = texts.where("doc_id is not null").select("doc_id", "text").mapInArrow(_anchor_runs(window), "anchor long, doc_id long, first int, windows int")
-    shared = runs.groupBy("anchor").count().where("count > 1").select("anchor")
-    places = runs.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
+    # As a table, the shared anchors come to the join by a plain scan, and Spark can then
+    # split the rows of an anchor that very many documents hold.
+    folder = new_work_dir(docs.sparkSession, "shared-anchors")
+    runs.groupBy("anchor").count().where("count > 1").select("anchor").write.parquet(folder)
+    places = runs.join(docs.sparkSession.read.parquet(folder), "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
     # Both joins read the same two columns, so the texts are shuffled once and used twice.
     windows = texts.join(places, "doc_id", "left").mapInArrow(_candidate_windows(window), "hash long, doc_id long, start int")
     order = Window.partitionBy("hash").orderBy("doc_id", "start")
