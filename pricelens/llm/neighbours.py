@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by inner product, with multiprobe p-stable hashing.
 
-Each hash cuts the line onto which a random Gaussian direction projects the vectors; the
-cells of all hashes together name a bucket. A query visits buckets in the order of the
-estimated chance that a near neighbour lies there, until the chances add up to the wanted
-share. Clustered data need few buckets; where distances hardly differ, most are visited.
+Vectors are indexed in bands of similar length. Within a band, each hash cuts the line onto
+which a random Gaussian direction projects the vectors' directions; the band and the cells of
+all hashes together name a bucket. Exact neighbours of some queries show how often a
+neighbour lies in each cell, and how many buckets must be visited for the wanted share of
+them. Clustered data need few buckets; where distances hardly differ, most are visited.
 """
 
 from __future__ import annotations
@@ -17,45 +18,97 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Vectors that fit the hashes and the distance to expect; all vectors are indexed.
+from pricelens.session import new_work_dir
+
+#: Vectors that place the bands and cuts; all vectors are indexed.
 SAMPLE = 4096
-#: Estimated share of near neighbours in the visited buckets.
+#: Queries whose exact neighbours are looked up to learn where neighbours lie.
+PROBES = 512
+#: Share of those neighbours that the visited buckets must hold.
 WANTED = 0.98
 BLOCK_ROWS = 2048
 CELLS = 3
+BANDS = 8
+#: Queries with similar projections share one estimate; so many groups for each hash.
+GROUPS = 8
+_PAIRS = 1 << 17
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 @dataclass
 class Hashes:
-    """``count`` Gaussian directions, each cut into three cells at ``cuts``; ``reach`` is the distance of near neighbours."""
+    """Gaussian ``directions``, cut into three cells in each band of lengths.
+
+    Without ``shares`` every query visits all buckets.
+    """
 
     directions: np.ndarray
-    cuts: np.ndarray  # two per direction
-    reach: float
-    longest: float
+    edges: np.ndarray  # least length of every band but the first
+    cuts: np.ndarray  # band, direction, two cuts
+    groups: np.ndarray | None = None  # direction, edges between groups of queries
+    shares: np.ndarray | None = None  # direction, group of queries, band, cell
+    bands: np.ndarray | None = None  # share of neighbours in each band
+    depth: float = 1.0
+
+    @property
+    def size(self) -> int:
+        return len(self.cuts) * CELLS ** self.directions.shape[1]
 
-    def project(self, vectors: np.ndarray, stored: bool) -> np.ndarray:
-        """Projections after adding a coordinate that turns inner products into distances."""
-        rest = np.sqrt(np.maximum(self.longest**2 - (vectors**2).sum(axis=1), 0)) if stored else np.zeros(len(vectors))
-        return np.column_stack([vectors, rest]) @ self.directions
+    def places(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's band, and its cell for every direction."""
+        band = np.searchsorted(self.edges, np.linalg.norm(vectors, axis=1), side="right")
+        return band, ((_unit(vectors) @ self.directions)[:, :, None] >= self.cuts[band]).sum(axis=2)
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
-        cells = (self.project(vectors, True)[:, :, None] >= self.cuts).sum(axis=2)
-        return cells @ CELLS ** np.arange(cells.shape[1])
+        band, cells = self.places(vectors)
+        return band * CELLS ** cells.shape[1] + cells @ CELLS ** np.arange(cells.shape[1])
 
-    def visits(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``(query, bucket)``: the likeliest buckets whose chances add up to ``WANTED``."""
-        away = (self.cuts - self.project(queries, False)[:, :, None]) / max(self.reach, 1e-9)
-        below = 1 / (1 + np.exp(-np.clip(1.702 * away, -60, 60)))  # close to the normal distribution
-        cells = np.stack([below[:, :, 0], below[:, :, 1] - below[:, :, 0], 1 - below[:, :, 1]], axis=2)
-        chance = np.ones((len(queries), 1))
-        for k in range(cells.shape[1]):
-            chance = (cells[:, k, :, None] * chance[:, None, :]).reshape(len(queries), -1)
+    def grouped(self, queries: np.ndarray) -> np.ndarray:
+        return ((_unit(queries) @ self.directions)[:, :, None] >= self.groups).sum(axis=2)
+
+    def ranked(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per query all buckets, likeliest first, and the summed chances of those before each."""
+        group = self.grouped(queries)
+        chance = np.broadcast_to(self.bands[None, :, None], (len(queries), len(self.bands), 1))
+        for k in range(group.shape[1]):
+            chance = (self.shares[k, group[:, k]][:, :, :, None] * chance[:, :, None, :]).reshape(len(queries), len(self.bands), -1)
+        chance = chance.reshape(len(queries), -1)
         order = np.argsort(-chance, axis=1, kind="stable")
-        before = np.cumsum(np.take_along_axis(chance, order, 1), axis=1) - np.take_along_axis(chance, order, 1)
-        query, rank = np.nonzero(before < WANTED)
+        sorted_chance = np.take_along_axis(chance, order, 1)
+        return order, np.cumsum(sorted_chance, axis=1) - sorted_chance
+
+    def visits(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``(query, bucket)`` for the likeliest buckets of each query."""
+        if self.shares is None:
+            return np.repeat(np.arange(len(queries)), self.size), np.tile(np.arange(self.size), len(queries))
+        order, before = self.ranked(queries)
+        query, rank = np.nonzero(before <= self.depth + 1e-9)
         return query, order[query, rank]
 
+    def learn(self, queries: np.ndarray, asked: np.ndarray, found: np.ndarray) -> None:
+        """Take chances from half of the ``queries`` and the depth from the other half.
+
+        ``found`` holds the bucket of one exact neighbour of the query numbered ``asked``.
+        """
+        count = self.directions.shape[1]
+        self.groups = np.quantile(_unit(queries) @ self.directions, np.arange(1, GROUPS) / GROUPS, axis=0).T
+        group, half = self.grouped(queries), asked % 2 == 0
+        band, cells = found // CELLS**count, found[:, None] // CELLS ** np.arange(count) % CELLS
+        seen = np.ones((count, GROUPS, len(self.cuts), CELLS))
+        for k in range(count):
+            np.add.at(seen[k], (group[asked[half], k], band[half], cells[half, k]), 1)
+        self.shares = seen / seen.sum(axis=3, keepdims=True)
+        self.bands = np.bincount(band[half], minlength=len(self.cuts)) + 1.0
+        self.bands /= self.bands.sum()
+        before = []
+        for query in np.unique(asked[~half]):
+            order, sums = self.ranked(queries[query : query + 1])
+            before.append(sums[0, np.argsort(order[0])[found[asked == query]]])
+        self.depth = float(np.quantile(np.concatenate(before), WANTED, method="higher")) if before else 1.0
+
 
 def _matrix(column: pa.Array, width: int | None) -> tuple[np.ndarray, np.ndarray]:
     """Rows that hold a usable vector of ``width`` (of any width: the first one's), and the vectors."""
@@ -67,20 +120,65 @@ def _matrix(column: pa.Array, width: int | None) -> tuple[np.ndarray, np.ndarray
     return rows[good], vectors[good]
 
 
-def fit_hashes(vectors: np.ndarray, total: int, longest: float, neighbours: int) -> Hashes:
-    """Hashes for ``total`` vectors, from a sample: a third of it falls into each cell."""
-    count = int(np.clip(round(np.log(max(total, 1) / (2 * BLOCK_ROWS)) / np.log(CELLS)), 1, 8))
-    directions = np.random.default_rng(17).normal(size=(vectors.shape[1] + 1, count))
-    hashes = Hashes(directions, np.zeros((count, 2)), 1.0, longest)
-    hashes.cuts = np.quantile(hashes.project(vectors, True), [1 / 3, 2 / 3], axis=0).T
-    products = vectors[:256] @ vectors.T
-    np.fill_diagonal(products, -np.inf)
-    rank = int(np.clip(round(neighbours * len(vectors) / max(total, 1)), 1, max(len(vectors) - 1, 1)))
-    near = -np.partition(-products, rank - 1, axis=1)[:, rank - 1]
-    near = near[np.isfinite(near)]
-    squares = longest**2 + (vectors[: len(near)] ** 2).sum(axis=1) - 2 * near if len(near) else np.ones(1)
-    hashes.reach = float(np.sqrt(np.maximum(np.quantile(squares, 0.9), 0)))
-    return hashes
+def fit_hashes(vectors: np.ndarray, total: int) -> Hashes:
+    """Hashes for ``total`` vectors, from a sample: a third of each band falls into each cell."""
+    lengths = np.linalg.norm(vectors, axis=1)
+    edges, last = [], lengths.min()
+    for edge in np.quantile(lengths, np.arange(1, BANDS) / BANDS, method="lower"):
+        if edge > 1.1 * last:
+            edges.append(edge)
+            last = edge
+    bands = len(edges) + 1
+    count = int(np.clip(round(np.log(max(total, 1) / (2 * BLOCK_ROWS * bands)) / np.log(CELLS)), 1, 8 - np.log(bands) / np.log(CELLS)))
+    directions = np.random.default_rng(17).normal(size=(vectors.shape[1], count))
+    band, projected = np.searchsorted(edges, lengths, side="right"), _unit(vectors) @ directions
+    cuts = np.stack([np.quantile(projected[band == k], [1 / 3, 2 / 3], axis=0).T for k in range(bands)])
+    return Hashes(directions, np.array(edges), cuts)
+
+
+def _first(found: pd.DataFrame, neighbours: int) -> pd.DataFrame:
+    """The best rows of each ``query``, one for each ``vec_id``."""
+    found = found.sort_values(["query", "score", "vec_id"], ascending=[True, False, True])
+    return found.drop_duplicates(["query", "vec_id"]).groupby("query").head(neighbours)
+
+
+def best_of_block(wanted: np.ndarray, asked: np.ndarray, ids: np.ndarray, stored: np.ndarray, neighbours: int) -> pd.DataFrame:
+    """``query`` (its row), ``vec_id``, ``score`` and ``at`` (the stored row) of each query's best ids."""
+    order = np.argsort(ids, kind="stable")
+    ids, stored = ids[order], stored[order]
+    products = asked @ stored.T
+    products[wanted[:, None] == ids] = -np.inf
+    cut = len(ids) - min(neighbours, len(ids))
+    slack = 1e-9 * np.linalg.norm(asked, axis=1) * np.linalg.norm(stored, axis=1).max()
+    least = np.partition(products, cut, axis=1)[:, cut] - slack
+    # Scores of the few best are summed anew in one fixed order, so that equal vectors tie exactly.
+    query, at = np.nonzero((products >= least[:, None]) & np.isfinite(products))
+    parts = [slice(k, k + _PAIRS) for k in range(0, len(query), _PAIRS)]
+    score = np.concatenate([np.zeros(0), *((asked[query[p]] * stored[at[p]]).sum(axis=1) for p in parts)])
+    return _first(pd.DataFrame({"query": query, "vec_id": ids[at], "score": score, "at": order[at]}), neighbours)
+
+
+def _learn_from_probes(hashes: Hashes, table: DataFrame, probes: pa.Table, width: int, neighbours: int) -> None:
+    """Look up the exact neighbours of ``probes`` in the whole ``table`` and learn from their buckets."""
+    rows, asked = _matrix(probes["embedding"].combine_chunks(), width)
+    wanted = probes["vec_id"].to_numpy()[rows]
+    columns = ["query", "vec_id", "score", "bucket"]
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = None
+        for batch in batches:
+            rows, stored = _matrix(batch.column(1), width)
+            if len(rows):
+                found = best_of_block(wanted, asked, batch.column(0).to_numpy()[rows], stored, neighbours)
+                found["bucket"] = hashes.buckets(stored)[found["at"]]
+                best = found if best is None else _first(pd.concat([best, found]), neighbours)
+        if best is not None:
+            yield pa.RecordBatch.from_arrays([pa.array(best[c].to_numpy()) for c in columns], columns)
+
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    found = table.mapInArrow(search, "query long, vec_id long, score double, bucket long").withColumn("rank", F.row_number().over(order))
+    pairs = found.where(F.col("rank") <= neighbours).select("query", "bucket").orderBy("query", "rank").toArrow()
+    hashes.learn(asked, pairs["query"].to_numpy(), pairs["bucket"].to_numpy())
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int = 20) -> DataFrame:
@@ -92,28 +190,35 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
     length than the rest, or hold null or non-finite values take no part, nor do rows
     without ``vec_id``. Repeated rows count once.
     """
-    typed = lambda frame: frame.where("vec_id is not null").select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    vectors, queries = typed(vectors), typed(queries)
+    spark = vectors.sparkSession
+    usable = "exists(embedding, x -> x <> 0) and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+    typed = lambda frame: frame.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    once = lambda frame: frame.where("vec_id is not null").where(usable).select("vec_id", "embedding")
     result = "query_id long, rank int, vec_id long, score double"
-    usable = vectors.where("exists(embedding, x -> x <> 0) and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
-    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))
-    facts = usable.agg(F.count("*").alias("n"), F.max(length).alias("longest"), F.mode(F.size("embedding")).alias("width")).first()
+    folder = new_work_dir(spark, "neighbours")
+    once(vectors).write.parquet(f"{folder}/vectors")
+    vectors, queries = typed(spark.read.parquet(f"{folder}/vectors")), typed(once(queries))
+    facts = vectors.agg(F.count("*").alias("n"), F.mode(F.size("embedding")).alias("width")).first()
     if not facts.n:
-        return vectors.sparkSession.createDataFrame([], result)
+        return spark.createDataFrame([], result)
     width = facts.width
-    sample = usable.where(F.size("embedding") == width).orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toArrow()
-    hashes = fit_hashes(_matrix(sample["embedding"].combine_chunks(), width)[1], facts.n, facts.longest, neighbours)
+    some = lambda frame, n: frame.where(F.size("embedding") == width).orderBy(F.xxhash64("vec_id"), "vec_id").limit(n).toArrow()
+    hashes = fit_hashes(_matrix(some(vectors, SAMPLE)["embedding"].combine_chunks(), width)[1], facts.n)
+    probes = some(queries, PROBES)
+    if len(probes) == PROBES:  # fewer queries visit all buckets
+        _learn_from_probes(hashes, vectors, probes, width, neighbours)
 
     def placed(as_queries: bool):
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            step = max(_PAIRS // hashes.size, 1) if as_queries else _PAIRS
             for batch in batches:
                 rows, matrix = _matrix(batch.column(1), width)
-                if not len(rows):
-                    continue
-                of, bucket = hashes.visits(matrix) if as_queries else (np.arange(len(rows)), hashes.buckets(matrix))
-                raw = [v.tobytes() for v in matrix]
-                ids = batch.column(0).take(pa.array(rows[of]))
-                yield pa.RecordBatch.from_arrays([pa.array(bucket), ids, pa.array([raw[k] for k in of], pa.binary())], ["bucket", "id", "vector"])
+                for k in range(0, len(rows), step):
+                    part = matrix[k : k + step]
+                    of, bucket = hashes.visits(part) if as_queries else (np.arange(len(part)), hashes.buckets(part))
+                    raw = [v.tobytes() for v in part]
+                    ids = batch.column(0).take(pa.array(rows[k + of]))
+                    yield pa.RecordBatch.from_arrays([pa.array(bucket), ids, pa.array([raw[n] for n in of], pa.binary())], ["bucket", "id", "vector"])
 
         return place
 
@@ -127,20 +232,25 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = lambda s: (s.field(0).to_numpy(), np.frombuffer(b"".join(s.field(1).to_pylist())).reshape(len(s), width))
+        columns = ["query", "vec_id", "score"]
+        packed = lambda best: pa.RecordBatch.from_arrays([pa.array(best[c].to_numpy()) for c in columns], ["query_id", "vec_id", "score"])
+        # What several blocks found for a query is merged here, before it is shuffled.
+        held, size = [], 0
         for batch in batches:
             for row in range(batch.num_rows):
                 ids, stored = unpack(batch.column(0)[row].values)
                 wanted, asked = unpack(batch.column(1)[row].values)
-                products = asked @ stored.T
-                products[wanted[:, None] == ids] = -np.inf
-                kept = min(neighbours, len(ids))
-                least = np.partition(products, len(ids) - kept, axis=1)[:, len(ids) - kept]
-                # Scores of the few best are summed anew in one fixed order, so that equal vectors tie exactly.
-                query, at = np.nonzero((products >= least[:, None] - 1e-9 * facts.longest**2) & np.isfinite(products))
-                score = (asked[query] * stored[at]).sum(axis=1)
-                best = pd.DataFrame({"query": query, "vec_id": ids[at], "score": score}).drop_duplicates(["query", "vec_id"])
-                best = best.sort_values(["query", "score", "vec_id"], ascending=[True, False, True]).groupby("query").head(neighbours)
-                yield pa.RecordBatch.from_arrays([pa.array(wanted[best["query"]]), pa.array(best["vec_id"].to_numpy()), pa.array(best["score"].to_numpy())], ["query_id", "vec_id", "score"])
+                best = best_of_block(wanted, asked, ids, stored, neighbours)[columns]
+                held.append(best.assign(query=wanted[best["query"]]))
+                size += len(best)
+                if size > 8 * _PAIRS:
+                    held = [_first(pd.concat(held), neighbours)]
+                    size = len(held[0])
+                    if size > 4 * _PAIRS:
+                        yield packed(held.pop())
+                        size = 0
+        if held:
+            yield packed(_first(pd.concat(held), neighbours))
 
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (

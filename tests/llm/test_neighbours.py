@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from pricelens.llm.neighbours import nearest_neighbours
 
@@ -41,3 +43,22 @@ def test_many_equal_vectors_tie_to_the_smallest_ids(spark):
     frame = spark.range(5000).selectExpr("id as vec_id", "array(0.1f, 0.7f, 0.3f) as embedding")
     found = nearest_neighbours(frame, frame.where("vec_id = 4000")).collect()
     assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"])] == list(range(20))
+
+
+@pytest.mark.parametrize("spread", ["equal", "one long", "mixed"])
+def test_recall_on_large_tables_of_any_lengths(spark, spread):
+    rng, n = np.random.default_rng(5), 70_000
+    vectors = rng.normal(size=(n, 24))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    if spread == "one long":
+        vectors[7] *= 25
+    elif spread == "mixed":
+        vectors *= rng.lognormal(sigma=0.5, size=(n, 1))
+    frame = spark.createDataFrame(pa.table({"vec_id": np.arange(n), "embedding": pa.array(list(vectors))}))
+    found = nearest_neighbours(frame, frame.where("vec_id % 100 = 0")).toArrow().to_pandas()
+    products = vectors[::100] @ vectors.T
+    products[np.arange(len(products)), np.arange(0, n, 100)] = -np.inf
+    best = np.argpartition(-products, 20, axis=1)[:, :20]
+    expected = {(100 * q, k) for q, row in enumerate(best.tolist()) for k in row}
+    assert len(found) == len(expected)
+    assert len(expected & set(zip(found["query_id"], found["vec_id"], strict=True))) >= 0.9 * len(expected)
