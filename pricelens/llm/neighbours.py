@@ -148,9 +148,12 @@ def best_of_block(wanted: np.ndarray, asked: np.ndarray, ids: np.ndarray, stored
     ids, stored = ids[order], stored[order]
     products = asked @ stored.T
     products[wanted[:, None] == ids] = -np.inf
-    cut = len(ids) - min(neighbours, len(ids))
+    # An id may stand for several vectors; only its best one counts towards the cut.
+    starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    tops = products if len(starts) == len(ids) else np.maximum.reduceat(products, starts, axis=1)
+    cut = len(starts) - min(neighbours, len(starts))
     slack = 1e-9 * np.linalg.norm(asked, axis=1) * np.linalg.norm(stored, axis=1).max()
-    least = np.partition(products, cut, axis=1)[:, cut] - slack
+    least = np.partition(tops, cut, axis=1)[:, cut] - slack
     # Scores of the few best are summed anew in one fixed order, so that equal vectors tie exactly.
     query, at = np.nonzero((products >= least[:, None]) & np.isfinite(products))
     parts = [slice(k, k + _PAIRS) for k in range(0, len(query), _PAIRS)]
@@ -188,12 +191,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
     neighbour. Result: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score`` in double
     precision; ties go to the smaller ``vec_id``. Vectors that are null, zero, of another
     length than the rest, or hold null or non-finite values take no part, nor do rows
-    without ``vec_id``. Repeated rows count once.
+    without ``vec_id``. Repeated rows count once; of several vectors with one ``vec_id`` the
+    nearest counts.
     """
     spark = vectors.sparkSession
     usable = "exists(embedding, x -> x <> 0) and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
     typed = lambda frame: frame.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    once = lambda frame: frame.where("vec_id is not null").where(usable).select("vec_id", "embedding")
+    once = lambda frame: frame.where("vec_id is not null").where(usable).select("vec_id", "embedding").distinct()
     result = "query_id long, rank int, vec_id long, score double"
     folder = new_work_dir(spark, "neighbours")
     once(vectors).write.parquet(f"{folder}/vectors")
@@ -256,7 +260,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
     return (
         blocks(vectors, False, "stored").join(blocks(queries, True, "asked"), "bucket").select("stored", "asked")
         .mapInArrow(compare, "query_id long, vec_id long, score double")
-        .dropDuplicates(["query_id", "vec_id"])
+        .groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours)
         .select("query_id", "rank", "vec_id", "score")
     )

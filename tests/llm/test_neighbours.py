@@ -62,3 +62,11 @@ def test_recall_on_large_tables_of_any_lengths(spark, spread):
     expected = {(100 * q, k) for q, row in enumerate(best.tolist()) for k in row}
     assert len(found) == len(expected)
     assert len(expected & set(zip(found["query_id"], found["vec_id"], strict=True))) >= 0.9 * len(expected)
+
+
+def test_repeated_rows_leave_room_for_other_neighbours(spark):
+    rows = [(k, [1.0, k / 100]) for k in range(60)]
+    copies = [(70, [1.0, 5.0])] * 30 + [(71, [1.0, 4 + k / 100]) for k in range(30)]
+    frame = spark.createDataFrame(rows * 2 + copies, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(frame, frame.where("vec_id = 0 or vec_id = 59")).where("query_id = 59").orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [70, 71, *range(58, 40, -1)]
