@@ -30,6 +30,8 @@ BLOCKS = SET_OFF | frozenset(
     "address article aside body caption center dd details dialog div dt fieldset figcaption footer form header hgroup html legend li main menu nav "
     "option search section summary".split()
 )
+#: What may stand in a head; anything else ends it, as authors may leave out its end tag and that of the body.
+IN_HEAD = frozenset("base link meta noframes noscript script style template title".split())
 #: Elements that a start tag ends if they are open, and those beyond which it does not look.
 _ENDED = {name: (frozenset(["p"]), frozenset("td th table button".split())) for name in BLOCKS - {"option", "body", "html"} | {"hr"}}
 _ENDED |= {
@@ -138,7 +140,13 @@ class _Page:
         self.lists: list[int | None] = []  # the next number, none for marks
         self.unshown = self.as_typed = 0
 
+    def end_head(self) -> None:
+        if self.stack and self.stack[-1][0] == "head":
+            self.close_to(len(self.stack) - 1)
+
     def text(self, raw: str) -> None:
+        if self.unshown and raw.strip(" \t\n\r\f"):
+            self.end_head()
         if not raw or self.unshown or self.tables and not self.tables[-1].cell and not raw.strip():
             return
         text = unescape(raw) if "&" in raw else raw
@@ -152,6 +160,8 @@ class _Page:
                 self.out[-1].add(line, 0)
 
     def start(self, name: str, raw: str) -> None:
+        if name not in IN_HEAD:
+            self.end_head()
         ended, limits = _ENDED.get(name, (None, None))
         if ended:
             limit = self.last_open(limits)

@@ -20,6 +20,8 @@ from pricelens.llm.page_text import extract_text, render
     ("1 &lt; 2 &amp; 3 < 4<!-- gone --> <div>x</div><div>y", "1 < 2 & 3 < 4\nx\ny"),
     ("</p></table></td><td>stray<li>item", "stray\n- item"),
     ("<a href='unclosed", ""),
+    ("<head><title>t</title><p>Text", "Text"),
+    ("<head><meta charset=utf-8>\n<noscript><p>no</p></noscript><style>p {}</style> Text<p>more", "Text\n\nmore"),
 ])
 def test_layout(html, text):
     assert render(html) == text
