@@ -17,9 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_TAG = re.compile(r"""<(?:!--.*?(?:--!?>|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*+)>?|[!?/][^>]*>)""", re.S)
+# A quote opens a quoted value only right after the equals sign; elsewhere it is an ordinary character.
+_ATTRIBUTE = r"""([^ \t\n\r\f/>][^ \t\n\r\f/>=]*+)(?:[ \t\n\r\f]*+=[ \t\n\r\f]*+("[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^ \t\n\r\f>"'][^ \t\n\r\f>]*+)?+)?+"""
+_TAG = re.compile(rf"""<(?:!--.*?(?:--!?>|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[ \t\n\r\f/]++|{re.sub(r"[(](?![?])", "(?:", _ATTRIBUTE)})*+)>?|[!?/][^>]*>)""", re.S)
+_ATTRIBUTES = re.compile(_ATTRIBUTE)
 _GAPS = re.compile(r"[ \t\n\r\f]+")
-_ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 _UNSHOWN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
@@ -168,7 +170,7 @@ class _Page:
             above = [places[k] for n in ended if (places := self.places.get(n)) and (k := bisect_right(places, limit)) < len(places)]
             if above:
                 self.close_to(min(above))
-        attributes = {m[1].lower(): (m[2] or "").strip("\"'") for m in _ATTRIBUTE.finditer(raw)} if raw.strip(" /") else {}
+        attributes = {m[1].lower(): (m[2] or "").strip("\"'") for m in _ATTRIBUTES.finditer(raw)} if raw.strip(" /") else {}
         unshown = name in UNSHOWN or "hidden" in attributes or bool(_UNSHOWN_STYLE.search(attributes.get("style", "")))
         if name == "br" and not self.unshown and not unshown:
             line = self.out[-1]

@@ -22,6 +22,9 @@ from pricelens.llm.page_text import extract_text, render
     ("<a href='unclosed", ""),
     ("<head><title>t</title><p>Text", "Text"),
     ("<head><meta charset=utf-8>\n<noscript><p>no</p></noscript><style>p {}</style> Text<p>more", "Text\n\nmore"),
+    ("<a title=it's>shown</a><p>rest", "shown\n\nrest"),
+    ('<img alt="x"">rest <b title = "a > b" class=\'>\'>bold</b>', "rest bold"),
+    ('<p title=a"hidden">shown<p title="x"hidden>not', "shown"),
 ])
 def test_layout(html, text):
     assert render(html) == text
