@@ -5,9 +5,9 @@ one word is picked so that two texts pick the same word at the same weight level
 probability equal to their generalised Jaccard similarity (sum of smaller weights over
 sum of larger ones). The share of equal samples therefore estimates that similarity.
 
-The picks rest on two Gamma(2, 1) draws and a uniform one per word and sample. Words are
-first hashed to ``TERMS`` numbers, so all draws fit into one small table of fixed size that
-is computed once and joined, and no logarithm of a draw is taken per word of the corpus.
+The picks rest on two Gamma(2, 1) draws and a uniform one per word and sample. They are
+derived from the word's 64-bit hash, so that every word has draws of its own, however many
+words the corpus has.
 """
 
 from __future__ import annotations
@@ -18,21 +18,17 @@ from pyspark.sql import functions as F
 from pricelens.session import new_work_dir
 
 SAMPLES = 64
-TERMS = 1 << 14
 _BLOCK = 1 << 16
 
 
-def _draws(spark: SparkSession) -> DataFrame:
-    """Per term the arrays ``r`` and ``log_c`` (from Gamma(2, 1)) and ``b`` (uniform), one value per sample."""
-    uniform = lambda k, part: (F.shiftrightunsigned(F.xxhash64("term", k, F.lit(part)), 11) + 1) / F.lit(2.0**53 + 1)
-    gamma = lambda k, part: -F.log(uniform(k, part)) - F.log(uniform(k, part + 1))
-    each = F.sequence(F.lit(1), F.lit(SAMPLES))
-    return spark.range(TERMS).select(F.col("id").cast("int").alias("term")).select(
-        "term",
-        F.transform(each, lambda k: gamma(k, 0)).alias("r"),
-        F.transform(each, lambda k: F.log(gamma(k, 2))).alias("log_c"),
-        F.transform(each, lambda k: uniform(k, 4)).alias("b"),
-    )
+def _draws(term: str, sample: int) -> tuple[Column, Column, Column]:
+    """``r`` and ``c`` (both Gamma(2, 1)) and ``b`` (uniform) of a word's hash for one sample."""
+
+    def uniform(part: int, skip: int, bits: int) -> Column:
+        number = F.shiftrightunsigned(F.xxhash64(term, F.lit(2 * sample + part)), skip).bitwiseAND(F.lit((1 << bits) - 1).cast("long"))
+        return (number + F.lit(0.5)) / F.lit(float(1 << bits))
+
+    return -F.log(uniform(0, 0, 21) * uniform(0, 21, 21)), -F.log(uniform(1, 0, 32) * uniform(1, 32, 32)), uniform(0, 42, 21)
 
 
 def fingerprint_texts(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
@@ -42,13 +38,13 @@ def fingerprint_texts(texts: DataFrame, keys: list[str], text: str) -> DataFrame
     lower case. If ``texts`` is already distributed by one of the keys, nothing is shuffled.
     """
     words = texts.select(*keys, F.explode(F.split(F.lower(text), r"[\x20\x09-\x0D]+")).alias("word")).where("word <> ''")
-    weights = words.groupBy(*keys, F.pmod(F.xxhash64("word"), F.lit(TERMS)).cast("int").alias("term")).count()
-    drawn = weights.join(F.broadcast(_draws(texts.sparkSession)), "term").withColumn("log_weight", F.log(F.col("count").cast("double")))
+    weights = words.groupBy(*keys, F.xxhash64("word").alias("term")).count()
+    drawn = weights.withColumn("log_weight", F.log(F.col("count").cast("double")))
 
     def lowest(k: int) -> Column:
-        r, log_c, b = (F.get(name, F.lit(k)) for name in ("r", "log_c", "b"))
+        r, c, b = _draws("term", k)
         level = F.floor(F.col("log_weight") / r + b)
-        return F.min(log_c - r * (level - b + 1)).alias(f"s{k}")
+        return F.min(F.log(c) - r * (level - b + 1)).alias(f"s{k}")
 
     # Equal minima mean the same word at the same level, so a hash of the minimum names the sample.
     picked = drawn.groupBy(*keys).agg(*(lowest(k) for k in range(SAMPLES)))

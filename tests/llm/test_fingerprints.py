@@ -34,3 +34,8 @@ def test_odd_rows(spark):
     assert sorted((r.doc_id or 0, r.n_chars) for r in rows) == [(0, 3), (4, 1), (4, 3), (4, 3), (9, 0)]
     assert len({r.fingerprint for r in rows if r.n_chars == 3}) == 1
     assert edited_likeness(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_long_texts_without_a_common_word_are_unlike(spark):
+    texts = {k: " ".join(f"{k}-{n}" for n in range(20_000)) for k in range(2)}
+    assert all(r.near_next < 0.1 for r in edited_likeness(documents(spark, texts)).collect())
