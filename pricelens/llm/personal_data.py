@@ -34,6 +34,11 @@ _DIGITS = re.compile(r"[0-9]")
 _TELLING = re.compile(r"[0-9@]")
 
 
+def _at_most_255(digits: str) -> bool:
+    value = digits.lstrip("0")  # int() refuses numbers of thousands of digits
+    return len(value) < 4 and int(value or 0) <= 255
+
+
 def _luhn(digits: str) -> bool:
     odd, even = digits[-1::-2], digits[-2::-2]
     return (sum(map(int, odd)) + sum(sum(divmod(2 * int(d), 10)) for d in even)) % 10 == 0
@@ -57,7 +62,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     if not _TELLING.search(text):
         return []
     found = [(s, 0, e) for s, e in _emails(text)]
-    found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+    found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(_at_most_255(p) for p in m[0].split("."))]
     for kind, pattern, least, most in ((2, _CARD, 12, 19), (3, _PHONE, 9, 15)):
         for m in pattern.finditer(text):
             digits = "".join(_DIGITS.findall(m[0]))
