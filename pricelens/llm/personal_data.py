@@ -21,8 +21,11 @@ from pricelens.llm.char_tagger import CharTagger, character_classes
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, CORE = 64, 32
+MARGIN = (WINDOW - CORE) // 2
 #: Documents whose marked spans train the tagger.
 TRAINING_DOCUMENTS = 2_000
+#: Excerpts around a digit or an at sign taken from each of them.
+TRAINING_EXCERPTS = 4
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -71,14 +74,17 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _windows(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(core numbers, windows)`` around every digit and at sign; no kind of span lacks both."""
+def _telling_cores(codes: np.ndarray) -> np.ndarray:
+    """Numbers of the ``CORE``-character stretches with a digit or an at sign, and of those beside them."""
     telling = np.flatnonzero((codes == 2) | (codes == 4)) // CORE
     cores = np.unique(np.concatenate([telling - 1, telling, telling + 1]))
-    cores = cores[(cores >= 0) & (cores * CORE < len(codes))]
-    margin = (WINDOW - CORE) // 2
-    padded = np.concatenate([np.full(margin, 3), codes, np.full(WINDOW, 3)])
-    return cores, padded[cores[:, None] * CORE + np.arange(WINDOW)]
+    return cores[(cores >= 0) & (cores * CORE < len(codes))]
+
+
+def _windows(codes: np.ndarray, cores: np.ndarray) -> np.ndarray:
+    """The window around each of the ``cores``; space stands beyond the text."""
+    padded = np.concatenate([np.full(MARGIN, 3), codes, np.full(WINDOW, 3)])
+    return padded[cores[:, None] * CORE + np.arange(WINDOW)]
 
 
 def _rewritten(text: str, spans: list[tuple[int, int, int]], rng: np.random.Generator) -> tuple[str, list[tuple[int, int, int]]]:
@@ -103,12 +109,12 @@ def train_tagger(examples: list[tuple[str, list[tuple[int, int, int]]]]) -> Char
     for text, spans in examples:
         for body, marked in ((text, spans), _rewritten(text, spans, rng)):
             of = np.zeros(len(body) + 2 * WINDOW, dtype=np.int64)
-            margin = (WINDOW - CORE) // 2
             for start, kind, end in reversed(marked):
-                of[margin + start: margin + end] = 2 + 2 * kind
-                of[margin + start] = 1 + 2 * kind
-            cores, windows = _windows(character_classes(body))
-            codes.append(windows)
+                of[MARGIN + start: MARGIN + end] = 2 + 2 * kind
+                of[MARGIN + start] = 1 + 2 * kind
+            classes = character_classes(body)
+            cores = _telling_cores(classes)
+            codes.append(_windows(classes, cores))
             tags.append(of[cores[:, None] * CORE + np.arange(WINDOW)])
     if not codes or not sum(t.any() for t in tags):
         return None
@@ -118,26 +124,45 @@ def train_tagger(examples: list[tuple[str, list[tuple[int, int, int]]]]) -> Char
 
 
 def _plausible(kind: int, span: str) -> bool:
+    """Whether a span can be of its kind; none can without a digit or an at sign."""
     digits = len(_DIGITS.findall(span))
     if kind == 0:
         return "@" in span[1:-1] and "." in span.partition("@")[2].strip(" .")
-    return span.count(".") == 3 if kind == 1 else (12 <= digits <= 19 if kind == 2 else 9 <= digits <= 15)
+    return span.count(".") == 3 and digits > 3 if kind == 1 else (12 <= digits <= 19 if kind == 2 else 9 <= digits <= 15)
+
+
+def _tags(tagger: CharTagger, codes: list[np.ndarray]) -> list[np.ndarray]:
+    """The tag of every character that may belong to a plausible span, 0 elsewhere.
+
+    Decoding begins around digits and at signs and goes on, window by window, wherever a span
+    reaches the edge of what is decoded, so spans come out as if every window were decoded.
+    """
+    tags = [np.zeros((-(-len(c) // CORE), CORE), dtype=np.int8) for c in codes]
+    known = [np.zeros(len(t) + 2, dtype=bool) for t in tags]  # by core number plus one
+    for k in known:
+        k[[0, -1]] = True
+    wanted = [(n, _telling_cores(c)) for n, c in enumerate(codes)]
+    while wanted := [(n, cores) for n, cores in wanted if len(cores)]:
+        windows = np.concatenate([_windows(codes[n], cores) for n, cores in wanted])
+        decoded = np.concatenate([tagger.decode(windows[k: k + 512])[:, MARGIN: MARGIN + CORE] for k in range(0, len(windows), 512)])
+        further, used = [], 0
+        for n, cores in wanted:
+            tags[n][cores] = part = decoded[used: used + len(cores)]
+            used += len(cores)
+            known[n][cores + 1] = True
+            beside = np.concatenate([cores[part[:, 0] > 0] - 1, cores[part[:, -1] > 0] + 1])
+            further.append((n, np.unique(beside[~known[n][beside + 1]])))
+        wanted = further
+    return [t.ravel()[: len(c)] for t, c in zip(tags, codes, strict=True)]
 
 
 def _tagged_spans(tagger: CharTagger, texts: list[str]) -> list[list[tuple[int, int, int]]]:
     """What the tagger finds in each text, from all texts' windows decoded together."""
-    cut = [_windows(character_classes(t)) for t in texts]
-    windows = np.concatenate([w for _, w in cut]) if cut else np.zeros((0, WINDOW), np.int64)
-    margin = (WINDOW - CORE) // 2
-    chunks = [tagger.decode(windows[k: k + 4096])[:, margin: margin + CORE] for k in range(0, len(windows), 4096)]
-    decoded, used, out = np.concatenate(chunks) if chunks else windows[:, :CORE], 0, []
-    for text, (cores, _) in zip(texts, cut, strict=True):
-        places = (cores[:, None] * CORE + np.arange(CORE)).ravel()
-        tags = decoded[used: used + len(cores)].ravel()
-        used += len(cores)
-        inside = np.flatnonzero((tags > 0) & (places < len(text)))
+    out = []
+    for text, tags in zip(texts, _tags(tagger, [character_classes(t) for t in texts]), strict=True):
+        places = np.flatnonzero(tags)
         spans: list[list[int]] = []
-        for place, tag in zip(places[inside].tolist(), tags[inside].tolist(), strict=True):
+        for place, tag in zip(places.tolist(), tags[places].tolist(), strict=True):
             kind, begins = divmod(tag - 1, 2)
             if spans and spans[-1][2] == place and spans[-1][1] == kind and begins:
                 spans[-1][2] = place + 1
@@ -162,7 +187,7 @@ def find_spans(texts: list[str], tagger: CharTagger | None) -> list[list[tuple[i
 def train_on_documents(docs: DataFrame) -> CharTagger | None:
     """A tagger trained on pattern spans of at most ``TRAINING_DOCUMENTS`` documents, drawn by hash."""
     near = F.regexp_extract_all(F.col("text").cast("string"), F.lit(r"(?s)(.{0,80}[0-9@].{0,80})"), 1)
-    held = docs.where(F.col("text").rlike("[0-9@]")).select(F.slice(near, 1, 4).alias("parts"), F.xxhash64("text").alias("draw"))
+    held = docs.where(F.col("text").rlike("[0-9@]")).select(F.slice(near, 1, TRAINING_EXCERPTS).alias("parts"), F.xxhash64("text").alias("draw"))
     rows = held.orderBy("draw").limit(TRAINING_DOCUMENTS).select("parts").toArrow().to_pylist()
     return train_tagger([(part, pattern_spans(part)) for row in rows for part in row["parts"]])
 

@@ -6,6 +6,9 @@ import hashlib
 import random
 import re
 
+import numpy as np
+
+from pricelens.llm import personal_data
 from pricelens.llm.personal_data import (
     KINDS,
     find_personal_data,
@@ -89,3 +92,20 @@ def test_report_counts_every_document(spark, data_root):
         listed = ",".join(f"{KINDS[k]}:{s}:{e}" for s, k, e in spans)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [sum(k == n for _, k, _ in spans) for n in range(4)]
+
+
+def test_numbers_of_thousands_of_digits():
+    assert pattern_spans("0" * 5000 + ".1.1.1") == [(0, 1, 5006)]
+    assert pattern_spans("1" * 5000 + ".1.1.1 ") == []
+
+
+def test_spans_come_out_as_if_every_window_were_decoded(monkeypatch):
+    tagger = train_tagger([(t, pattern_spans(t)) for t in labelled(1, 300)])
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices(["plain", "words", "a.b", "x @ y.org", "10.1.2", "212 555 0100", "long" * 40], k=60)) for _ in range(40)]
+    texts += ["name" * 60 + " @ " + "host" * 50 + ".example.org", "", "no signs here " * 50]
+    near = find_spans(texts, tagger)
+    monkeypatch.setattr(personal_data, "_telling_cores", lambda codes: np.arange(-(-len(codes) // personal_data.CORE)))
+    assert find_spans(["", *texts, "one 1"], tagger)[1:-1] == find_spans(texts, tagger)
+    # Texts without any digit or at sign are not tagged at all, as no span can be plausible there.
+    assert near == find_spans(texts, tagger)
