@@ -26,12 +26,6 @@ def colon_piece(col: Column) -> Column:
     return F.get(F.split(col, ":"), 1)
 
 
-def reads_as_int(col: Column) -> Column:
-    """True when the text, stripped, is an optional sign, digits and an optional fraction
-    and its integer part fits an INT."""
-    return lenient_int(col).isNotNull()
-
-
 def lenient_int(col: Column) -> Column:
     """Text as an integer with a fractional part cut off; null when it does not read as one
     or does not fit an INT."""

@@ -13,8 +13,3 @@ from importlib import resources
 def stated_sql(name: str) -> str:
     """The SQL statement ``<name>.sql`` stored beside the jobs."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-
-
-def available_sql() -> list[str]:
-    """Names of all stored statements."""
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))

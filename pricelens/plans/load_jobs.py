@@ -180,15 +180,21 @@ def run_backfill(spark: SparkSession, files: DataFrame, location: str) -> DataFr
     skips committed dates and continues with the first uncommitted one, with ids
     above every committed id.
     """
-    latest = offer_json.loadable_files(files).withColumn(
-        "_path_date", F.to_date(F.regexp_extract("path", r"(\d{4}-\d{2}-\d{2})\.json$", 1)))
     done = {r.load_date for r in _commit_log(spark, location).collect()}
     next_id = history_store.max_id(_backfilled(spark, location)) if done else 0
-    for day in path_dates(files):
-        if day in done:
-            continue
-        day_files = latest.where(F.col("_path_date") == F.lit(day)).drop("_path_date")
-        batch = normalize.normalize_offers(offer_json.scan_offers(day_files), keep=("file_id", "position"))
+    days = [day for day in path_dates(files) if day not in done]
+    if not days:
+        return _backfilled(spark, location)
+    # All open dates are parsed in one pass; each load then reads its own partition only.
+    path_date = F.to_date(F.regexp_extract("path", r"(\d{4}-\d{2}-\d{2})\.json$", 1))
+    dated = offer_json.loadable_files(files).withColumn("path_date", path_date).where(F.col("path_date").isin(days))
+    offers = offer_json.scan_offers(dated).join(dated.select("file_id", "path_date"), "file_id")
+    staged = new_work_dir(spark, "backfill-offers")
+    batches = normalize.normalize_offers(offers, keep=("file_id", "position", "path_date"))
+    batches.write.partitionBy("path_date").parquet(staged)
+    batches = spark.read.schema(batches.schema).parquet(staged)
+    for day in days:
+        batch = batches.where(F.col("path_date") == F.lit(day))
         rows = history_store.assign_ids(batch, next_id, _batch_order()).select(*HISTORY_COLUMNS)
         target = f"{location}/loads/load_date={day.isoformat()}"
         rows.write.mode("overwrite").partitionBy(*history_store.PARTITIONS).parquet(target)

@@ -20,17 +20,6 @@ HISTORY = T.StructType(
     ]
 )
 
-# One raw offer as the scrapers write it into a landed JSON array.
-RAW_OFFER = T.StructType(
-    [
-        T.StructField("Title", T.StringType()),
-        T.StructField("Price", T.StringType()),
-        T.StructField("Status", T.StringType()),
-        T.StructField("Source", T.StringType()),
-        T.StructField("Download", T.StringType()),
-    ]
-)
-
 METRIC_LINE = T.StructType(
     [
         T.StructField("seq", T.LongType()),

@@ -1,61 +1,50 @@
 """Landed offer files: JSON arrays of raw offers, one file per shop, line and day.
 
-Files are rows of a table (``file_id, source, line, path, landed_at, body``)
-or plain files on storage. Bodies are parsed with a declared schema (no
-inference pass): the array is split into its raw element texts, and each
-object element is read with a fixed struct. A body that is not a JSON array
-parses to null and is reported, never guessed at.
+Files are rows of a table (``file_id, source, line, path, landed_at, body``).
+Bodies are parsed once to VARIANT values, which keep the type of every JSON
+value: an array element counts as an offer only if it is an object, so text
+that merely looks like one is no offer, and a price counts only if it is a
+number. A body that is not one JSON array is reported, never guessed at; so is
+one whose objects repeat a field name, as it is unclear which value is meant.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Field names as the scrapers write them; matched exactly, case included.
-OFFER_FIELDS = "Title STRING, Price DOUBLE, Status STRING, Source STRING, Download STRING"
-_PRICE_TEXT = "Price STRING"
-_JSON_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 OFFER_COLUMNS = ["file_id", "position", "title", "price", "status", "source", "download"]
 
 
 def _elements(body: Column) -> Column:
+    """Each array element's fields by name, or null for an element that is no object."""
     # Wrapped in one more array, a body with text after its own array no longer parses to one element.
-    whole = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")) == 1
-    return F.when(whole, F.from_json(body, "array<string>"))
+    whole = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    array = F.when(F.size(whole) == 1, F.try_variant_get(whole[0], "$", "array<variant>"))
+    return F.transform(array, lambda e: F.try_variant_get(e, "$", "map<string,variant>"))
 
 
-def _is_object(element: Column) -> Column:
-    return F.coalesce(
-        F.ltrim(element).startswith("{") & F.from_json(element, "map<string,string>").isNotNull(), F.lit(False))
+def _text(fields: Column, name: str) -> Column:
+    return F.try_variant_get(F.try_element_at(fields, F.lit(name)), "$", "string")
 
 
-def price_is_number(element: Column) -> Column:
-    """True when the element's Price is a JSON number (a numeric string is not)."""
-    as_double = F.from_json(element, "Price DOUBLE")["Price"]
-    as_text = F.from_json(element, _PRICE_TEXT)["Price"]
-    return F.coalesce(as_double.isNotNull() & as_text.rlike(_JSON_NUMBER), F.lit(False))
+def _price(fields: Column) -> Column:
+    """The Price as a double when it is a JSON number (a numeric string is not)."""
+    value = F.try_element_at(fields, F.lit("Price"))
+    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get(value, "$", "double"))
 
 
 def scan_offers(files: DataFrame) -> DataFrame:
     """One row per object element of every body: file_id, 1-based position in the array,
     title, price (a double only when the JSON value is a number), status, source, download."""
-    exploded = files.select("file_id", F.posexplode(_elements(F.col("body"))).alias("_pos", "_e"))
-    objects = exploded.where(_is_object(F.col("_e")))
-    typed = objects.select(
-        "file_id",
-        (F.col("_pos") + 1).cast("int").alias("position"),
-        F.from_json("_e", OFFER_FIELDS).alias("_o"),
-        F.from_json("_e", _PRICE_TEXT)["Price"].alias("_price_text"),
-    )
-    return typed.select(
-        "file_id", "position",
-        F.col("_o.Title").alias("title"),
-        F.when(F.col("_price_text").rlike(_JSON_NUMBER), F.col("_o.Price")).alias("price"),
-        F.col("_o.Status").alias("status"),
-        F.col("_o.Source").alias("source"),
-        F.col("_o.Download").alias("download"),
+    offers = files.select("file_id", F.posexplode(_elements(F.col("body"))).alias("_pos", "_offer")).where(
+        F.col("_offer").isNotNull())
+    offer = F.col("_offer")
+    return offers.select(
+        "file_id", (F.col("_pos") + 1).cast("int").alias("position"),
+        _text(offer, "Title").alias("title"), _price(offer).alias("price"), _text(offer, "Status").alias("status"),
+        _text(offer, "Source").alias("source"), _text(offer, "Download").alias("download"),
     )
 
 
@@ -71,28 +60,24 @@ def supersession(files: DataFrame) -> DataFrame:
 def file_checks(files: DataFrame) -> DataFrame:
     """Per landed file: whether it parses as an array of objects, whether a later landing
     of the same path supersedes it, and counts of offers failing basic checks."""
-    elements = _elements(F.col("body"))
-    base = files.join(supersession(files), "file_id", "inner").select(
-        "file_id", "path", "body", "superseded", elements.alias("_els"))
-    parsed = F.col("_els").isNotNull() & F.forall(F.col("_els"), _is_object)
+    base = files.select("file_id", "path", _elements(F.col("body")).alias("_offers")).join(
+        supersession(files), "file_id", "inner")
+    offers = F.col("_offers")
+    parsed = F.coalesce(F.forall(offers, lambda o: o.isNotNull()), F.lit(False))
     path_date = F.regexp_extract(F.col("path"), r"(\d{4}-\d{2}-\d{2})\.json$", 1)
 
-    def count(pred):
-        return F.size(F.filter(F.col("_els"), pred)).cast("int")
-
-    def field(e, name):
-        return F.from_json(e, f"{name} STRING")[name]
+    def count(failing):
+        return F.when(parsed, F.size(F.filter(offers, failing)).cast("int"))
 
     return base.select(
         "file_id", "path",
         parsed.alias("parsed"),
         "superseded",
-        F.when(parsed, F.size("_els").cast("int")).alias("offers"),
-        F.when(parsed, count(lambda e: ~price_is_number(e))).alias("bad_price"),
-        F.when(parsed, count(lambda e: field(e, "Status").isNull())).alias("bad_status"),
-        F.when(parsed, count(lambda e: field(e, "Title").isNull())).alias("bad_title"),
-        F.when(parsed, count(lambda e: field(e, "Download").isNotNull()
-                             & (field(e, "Download") != path_date))).alias("date_mismatch"),
+        F.when(parsed, F.size(offers).cast("int")).alias("offers"),
+        count(lambda o: _price(o).isNull()).alias("bad_price"),
+        count(lambda o: _text(o, "Status").isNull()).alias("bad_status"),
+        count(lambda o: _text(o, "Title").isNull()).alias("bad_title"),
+        count(lambda o: _text(o, "Download") != path_date).alias("date_mismatch"),
     )
 
 
@@ -102,19 +87,15 @@ def latest_landings(files: DataFrame) -> DataFrame:
     return files.join(newest, "file_id", "left_semi")
 
 
+def _holds_only_objects(body: Column) -> Column:
+    return F.coalesce(F.forall(_elements(body), lambda o: o.isNotNull()), F.lit(False))
+
+
 def loadable_files(files: DataFrame) -> DataFrame:
     """Latest landings whose body is a JSON array of objects."""
-    latest = latest_landings(files)
-    els = _elements(F.col("body"))
-    return latest.where(els.isNotNull() & F.forall(els, _is_object))
+    return latest_landings(files).where(_holds_only_objects(F.col("body")))
 
 
 def unparseable_files(files: DataFrame) -> DataFrame:
     """Landings whose body is not a JSON array of objects, with their path (quarantine list)."""
-    els = _elements(F.col("body"))
-    return files.where(els.isNull() | ~F.forall(els, _is_object)).select("file_id", "path", "landed_at")
-
-
-def read_offer_file_table(spark: SparkSession, path: str) -> DataFrame:
-    """Offer files stored as a Parquet table of (file_id, source, line, path, landed_at, body)."""
-    return spark.read.parquet(path)
+    return files.where(~_holds_only_objects(F.col("body"))).select("file_id", "path", "landed_at")
