@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators import metrics
-from pricelens.session import spread_for_cpu
+from pricelens.session import checkpoint_root, spread_for_cpu
 from pricelens.sources.tables import read_table
 
 
@@ -17,6 +17,12 @@ def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.parse_lines(_lines(spark, tables_dir))
 
 
+def _rollup(parsed: DataFrame) -> DataFrame:
+    """All kinds in one table; the parsed lines are stored first, as each kind reads them."""
+    checkpoint_root(parsed.sparkSession)
+    return metrics.merged(metrics.summaries(parsed.checkpoint()))
+
+
 def parse_metric_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every StatsD line split into name, value, kind and rate, or marked invalid."""
     return _parsed(spark, tables_dir)
@@ -58,10 +64,14 @@ def approx_timing_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def metric_flush_by_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rollup by the flush interval in which each line arrived rather than its event time."""
-    return metrics.rollup_by_arrival(_lines(spark, tables_dir))
+    """The rollup by the flush interval in which the agent took each line in, whatever its event time.
+
+    Gauges follow the order of arrival, and lines that the agent dropped do not count.
+    """
+    arrived = metrics.by_arrival(_lines(spark, tables_dir), read_table(spark, tables_dir, "metric_receipts"))
+    return _rollup(metrics.parse_lines(arrived))
 
 
 def metric_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All four kinds in one table, one row per window, host, metric and kind."""
-    return metrics.rollup(_parsed(spark, tables_dir))
+    return _rollup(_parsed(spark, tables_dir))

@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import random
+import statistics
 
 import duckdb
 import pytest
 
+from pricelens.operators import metrics
 from pricelens.plans import metrics_report as mr
 from pricelens.plans import stated_sql
 from tests.helpers import assert_same_rows, write_table
@@ -90,10 +93,48 @@ def test_sketches(spark, data_root):
             assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= max(1, 0.01 * n)
 
 
-def test_flush_by_arrival_places_late_lines_late(spark, tmp_path):
+def test_flush_by_arrival_counts_lines_when_they_were_taken_in(spark, tmp_path):
+    # Made-up lines: the third is late, the fourth was dropped by the agent, the gauges arrive out of order.
     t0 = dt.datetime(2024, 3, 1, 2, 0, 0)
-    rows = [(1, t0, "h", "a:1|c"), (2, t0 + dt.timedelta(seconds=30), "h", "a:1|c"),
-            (3, t0 + dt.timedelta(seconds=2), "h", "a:1|c")]
-    folder = write_table(spark, str(tmp_path), "metric_lines", rows, LINES_SCHEMA)
-    got = sorted((r.window_start, r["count"]) for r in mr.metric_flush_by_arrival(spark, folder).collect())
-    assert [c for _, c in got] == [1, 2]
+    at = lambda seconds: t0 + dt.timedelta(seconds=seconds)
+    lines = [(1, at(0), "h", "a:1|c"), (2, at(30), "h", "a:1|c"), (3, at(2), "h", "a:4|c"), (4, at(3), "h", "a:9|c"),
+             (5, at(9), "h", "b:7|g"), (6, at(5), "h", "b:3|g"), (7, at(1), "h", "bad")]
+    receipts = [(1, at(9.999)), (2, at(31)), (3, at(35)), (5, at(40)), (6, at(40)), (7, at(41))]
+    folder = write_table(spark, str(tmp_path), "metric_lines", lines, LINES_SCHEMA)
+    write_table(spark, folder, "metric_receipts", receipts, "seq long, received_at timestamp")
+    got = sorted((r.window_start, r.name, r["count"], r["sum"], r.value) for r in mr.metric_flush_by_arrival(spark, folder).collect())
+    assert got == [(at(0), "a", 1, 1.0, None), (at(30), "a", 2, 5.0, None), (at(40), "b", None, None, 3.0)]
+
+
+def test_merged_batches_equal_one_batch(spark):
+    # Made-up lines, dealt to three batches out of order; large values leave no digits for sums of squares.
+    rng = random.Random(3)
+    t0 = dt.datetime(2024, 3, 1, 2, 0, 0)
+    make = [lambda: f"t:{1e9 + rng.random()}|ms|@{rng.choice(['1', '0.5', '0.3'])}", lambda: f"g:{rng.choice('+-')}{rng.randrange(9)}|g",
+            lambda: f"g:{rng.randrange(9)}|g", lambda: f"s:{rng.randrange(20)}|s", lambda: f"c:{rng.randrange(9)}|c|@0.1", lambda: "bad"]
+    rows = [(k, t0 + dt.timedelta(milliseconds=rng.randrange(25_000)), "h", rng.choice(make)()) for k in range(600)]
+    parse = lambda part: metrics.parse_lines(spark.createDataFrame(part, LINES_SCHEMA)).checkpoint()
+    parts = [metrics.summaries(parse(rows[k::3])) for k in (2, 0, 1)]
+    apart = {(r.window_start, r.name): r for r in metrics.merged(parts[0].union(parts[1]).union(parts[2])).collect()}
+    whole = parse(rows)
+    expected: dict = {}
+    for seq, ts, _, line in sorted(rows, key=lambda r: (r[1], r[0])):
+        if line != "bad":
+            window = ts.replace(second=ts.second // 10 * 10, microsecond=0)
+            expected.setdefault((window, line[0]), []).append(line[2:].split("|"))
+    assert apart.keys() == expected.keys() == {(r.window_start, r.name) for r in metrics.merged(metrics.summaries(whole)).collect()}
+    for (window, name), texts in expected.items():
+        row = apart[window, name]
+        if name == "g":
+            value = 0.0
+            for text, _ in texts:
+                value = value + float(text) if text[0] in "+-" else float(text)
+            assert row.value == value
+        elif name == "s":
+            assert row.distinct_count == len({text for text, *_ in texts})
+        elif name == "t":
+            values = [float(t) for t, _, rate in texts for _ in range(int(1 / float(rate[1:])))]
+            assert (row["count"], row.min, row.max) == (len(values), min(values), max(values))
+            assert math.isclose(row.stddev, statistics.pstdev(values), rel_tol=1e-6)
+        else:
+            assert math.isclose(row["sum"], 10 * sum(float(t) for t, *_ in texts))

@@ -12,7 +12,7 @@ from pyspark.sql.window import Window
 from pricelens.plans import listing_report as lr
 from pricelens.plans import load_jobs as lj
 from pricelens.plans import metrics_report as mr
-from pricelens.schemas import HISTORY, OFFER_FILE
+from pricelens.schemas import HISTORY, METRIC_LINE, OFFER_FILE
 from pricelens.sources.tables import read_history, read_table
 from pricelens.streaming import ingest, metrics_rollup, price_stats
 from tests.helpers import _close, normalized
@@ -70,13 +70,12 @@ def test_rollup_stream_restart(spark, tables, tmp_path):
     lines = read_table(spark, tables, "metric_lines").select("seq", "ts", "host", "line")
     n = lines.count()
     landing, store, table, ckpt = (str(tmp_path / p) for p in ("in", "store", "table", "ckpt"))
-    land(lines, "seq", landing, 0, n // 2, 2)
-    metrics_rollup.start_rollup(spark, metrics_rollup.read_line_stream(spark, landing), store, table,
-                                ckpt).awaitTermination()
-    land(lines, "seq", landing, n // 2, n, 2)
-    metrics_rollup.start_rollup(spark, metrics_rollup.read_line_stream(spark, landing), store, table,
-                                ckpt).awaitTermination()
-    same(metrics_rollup.read_rollup(spark, table), mr.metric_rollup(spark, tables))
+    for lo, hi in ((0, n // 2), (n // 2, n)):
+        land(lines, "seq", landing, lo, hi, 2)
+        metrics_rollup.start_rollup(spark, metrics_rollup.read_line_stream(spark, landing), store, ckpt).awaitTermination()
+        published = metrics_rollup.publish_rollup(spark, store, table)
+    same(metrics_rollup.read_rollup(spark, store), mr.metric_rollup(spark, tables))
+    same(published, mr.metric_rollup(spark, tables))
     rejects = metrics_rollup.read_rejects(spark, store)
     assert rejects.count() == mr.parse_metric_lines(spark, tables).where(~F.col("valid")).count()
     dates = spark.read.parquet(table).select("date", F.to_date("window_start").alias("d")).where(
@@ -84,6 +83,21 @@ def test_rollup_stream_restart(spark, tables, tmp_path):
     assert dates.count() == 0
 
 
+def test_rollup_batch_touches_its_own_summaries_only(spark, tmp_path):
+    # Made-up lines of one window; the second batch is late, and is replayed after a failure.
+    store = str(tmp_path / "store")
+    at = lambda second: datetime(2024, 3, 1, 23, 59, second)
+    batches = [[(1, at(50), "h", "c:2|c"), (2, at(51), "h", "g:5|g"), (3, at(55), "h", "g:+2|g")], [(4, at(53), "h", "g:1|g"), (5, at(52), "h", "c:3|c")]]
+    files = lambda: {str(p): p.stat().st_mtime_ns for p in (tmp_path / "store").rglob("*.parquet")}
+    metrics_rollup.rollup_batch(spark, spark.createDataFrame(batches[0], METRIC_LINE), 0, store)
+    before = files()
+    for _ in range(2):
+        metrics_rollup.rollup_batch(spark, spark.createDataFrame(batches[1], METRIC_LINE), 1, store)
+    assert before.items() <= files().items()
+    assert sorted((r.name, r.value, r["sum"]) for r in metrics_rollup.read_rollup(spark, store).collect()) == [("c", None, 5.0), ("g", 3.0, None)]
+    assert metrics_rollup.read_rollup(spark, store, [date(2024, 3, 2)]).collect() == []
+
+
 def test_path_landed_again_without_offers_leaves_no_rows(spark, tmp_path):
     # Landed files made up for this test.
     offer = '[{"Title": "Oak", "Price": 2.5, "Status": "3", "Source": "MTG", "Download": "2024-03-0%d"}]'
