@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,6 +50,23 @@ def test_price_stats_stream_restart(spark, tables, tmp_path):
     same(price_stats.read_price_stats(spark, table), lr.price_stats(spark, tables))
 
 
+def test_price_stats_batch_writes_changed_buckets_only(spark, tmp_path):
+    # Made-up products; the last batch runs twice, as after a failure.
+    table = str(tmp_path / "stats")
+    state = "title string, source string, max_price decimal(18,2), min_price decimal(18,2), _cents decimal(38,0), _n long"
+    row = lambda title, price: (title, "MTG", Decimal(price), Decimal(price), Decimal(price) * 100, 1)
+    batches = [[row(f"p{k}", 1) for k in range(40)] + [row(None, 1)], [row("p3", 2), row(None, 5)], [row("p3", 3), row("new", 4)]]
+    files = lambda: {str(p): p.stat().st_mtime_ns for p in (tmp_path / "stats").rglob("*.parquet")}
+    for number, rows in enumerate(batches):
+        before = files() if number else {}
+        for _ in range(2):
+            price_stats.update_buckets(spark, spark.createDataFrame(rows, state), number, table, buckets=8)
+        buckets = {path.split("bucket=")[1][0] for path in before.items() ^ files().items() for path in path[:1]}
+        assert number == 0 or len(buckets) <= len(rows)
+    got = {r.title: int(r.avg_price) for r in price_stats.read_price_stats(spark, table).collect()}
+    assert got == {f"p{k}": 1 for k in range(40)} | {"p3": 3, None: 5, "new": 4}
+
+
 def test_ingest_stream_restart(spark, tables, tmp_path):
     files = read_table(spark, tables, "offer_files")
     n = files.count()
