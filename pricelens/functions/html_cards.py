@@ -124,18 +124,24 @@ def pager_numbers(html: str) -> list[int]:
 
 def paged_layout_cards(html: str) -> list[tuple[str | None, str | None, str | None, str | None]]:
     """(title, price text, stock text, error) per card of a paged listing page."""
+    return [card[:4] for card in paged_layout_cards_with_regular_price(html)]
+
+
+def paged_layout_cards_with_regular_price(html: str) -> list[tuple[str | None, ...]]:
+    """The same cards, each with the text of the regular price that a discounted one shows."""
     listing = next((d for d in parse(html).descendants() if d.attrs.get("id") == "js-product-list"), None)
     if listing is None:
         return []
     cards = []
     for card in find_all(listing, "div", "product-miniature__inner"):
         title = child(card, "product-miniature__title")
-        price = child(child(card, "product-miniature__prices"), "price")
+        prices = child(card, "product-miniature__prices")
+        price, regular = child(prices, "price"), child(prices, "regular-price")
         stock = child(card, "product-quantities")
         fields = [clean(n.text()) if n is not None else None for n in (title, price, stock)]
         error = next((e for e, n in zip(("no title", "no price", "no stock"), (title, price, stock)) if n is None),
                      None)
-        cards.append((*fields, error))
+        cards.append((*fields, error, clean(regular.text()) if regular is not None else None))
     return cards
 
 

@@ -28,7 +28,7 @@ PAGED_PRICE_SUFFIX = " zł"
 CURRENCY = "zł"
 
 PAGED_CARD_SCHEMA = ("page_id long, position int, title_text string, price_text string, stock_text string, "
-                     "error string")
+                     "error string, regular_price_text string")
 SINGLE_PAGE_CARD_SCHEMA = ("page_id long, position int, title_text string, price_texts array<string>, "
                            "stock_text string, error string")
 PAGER_SCHEMA = "page_id long, link_order int, page int"
@@ -41,14 +41,14 @@ def _arrow_schema(ddl: str) -> pa.Schema:
 
 
 def _paged_cards(batches):
-    from pricelens.functions.html_cards import paged_layout_cards
+    from pricelens.functions.html_cards import paged_layout_cards_with_regular_price
 
     schema = _arrow_schema(PAGED_CARD_SCHEMA)
     for batch in batches:
         rows = {name: [] for name in schema.names}
         for page_id, html in zip(batch.column("page_id").to_pylist(), batch.column("html").to_pylist()):
-            for position, (title, price, stock, error) in enumerate(paged_layout_cards(html), 1):
-                for name, value in zip(schema.names, (page_id, position, title, price, stock, error)):
+            for position, card in enumerate(paged_layout_cards_with_regular_price(html), 1):
+                for name, value in zip(schema.names, (page_id, position, *card)):
                     rows[name].append(value)
         yield pa.RecordBatch.from_pydict(rows, schema=schema)
 
@@ -120,9 +120,19 @@ def parse_comma_price(price_text: Column) -> tuple[Column, Column]:
     return price, error
 
 
+def _without_currency(price_texts: Column) -> Column:
+    return F.transform(price_texts, lambda t: ustrip(F.regexp_replace(t, CURRENCY, "")))
+
+
+def highest_listed_price(price_texts: Column) -> Column:
+    """The highest price of a card whose lowest one can be read: its regular price if it is discounted."""
+    prices = F.transform(_without_currency(price_texts), lambda t: t.try_cast("double"))
+    return F.when(lowest_listed_price(price_texts)[1].isNull(), F.array_max(prices))
+
+
 def lowest_listed_price(price_texts: Column) -> tuple[Column, Column]:
     """(price, error): the lowest of the texts without 'zł'; every text must be plain decimal."""
-    cleaned = F.transform(price_texts, lambda t: ustrip(F.regexp_replace(t, CURRENCY, "")))
+    cleaned = _without_currency(price_texts)
     empty = price_texts.isNull() | (F.size(price_texts) == 0)
     bad = F.exists(cleaned, lambda t: ~F.coalesce(t.rlike(PLAIN_DECIMAL), F.lit(False)))
     price = F.when(~empty & ~bad, F.array_min(F.transform(cleaned, lambda t: t.cast("double"))))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from pricelens.operators.analytics import PRODUCT, day_prices, product_lifespans
+from pricelens.schemas import PRICE
 
 
 def price_drop_alerts(history: DataFrame, min_drop: float = 0.1) -> DataFrame:
@@ -122,3 +123,30 @@ def match_shop_products(history: DataFrame, least: float = 0.6) -> DataFrame:
         .where(F.col("similarity") >= least)
         .select("fgb_title", "mtg_title", "similarity", F.col("fgb_last_price").alias("fgb_price"), F.col("mtg_last_price").alias("mtg_price"))
     )
+
+
+def lowest_before(history: DataFrame, asked: DataFrame, days: int) -> DataFrame:
+    """``asked`` products and days (title, source, download), each once, with the product's
+    lowest price above 0 of the ``days`` before that day as ``lowest``; null if there is none.
+
+    A product has one row per day before any product is sorted, so one with millions of
+    observations costs no more than others.
+    """
+    keys = ["title", "source", "download"]
+    span = asked.agg(F.min("download").alias("first"), F.max("download").alias("last")).first()
+    if span.first is None:
+        return asked.select(*keys).distinct().withColumn("lowest", F.lit(None).cast(PRICE))
+    lows = history.where((F.col("price") > 0) & F.col("download").between(F.date_sub(F.lit(span.first), days), F.lit(span.last)))
+    lows = lows.groupBy(*keys).agg(F.min("price").alias("_low"), F.lit(False).alias("_asked"))
+    marks = asked.select(*keys).distinct().select(*keys, F.lit(None).cast(PRICE).alias("_low"), F.lit(True).alias("_asked"))
+    before = Window.partitionBy("title", "source").orderBy(F.unix_date("download")).rangeBetween(-days, -1)
+    return lows.unionByName(marks).withColumn("lowest", F.min("_low").over(before)).where("_asked").select(*keys, "lowest")
+
+
+def audit_discounts(discounted: DataFrame, history: DataFrame, days: int = 30) -> DataFrame:
+    """Discounted offers with ``lowest_30d``, the product's lowest price of the ``days`` before, and
+    whether the discount is ``genuine``, that is, the price below it. Reads ``discounted`` twice."""
+    lowest = lowest_before(history, discounted, days).withColumnRenamed("lowest", "lowest_30d")
+    return discounted.join(lowest, ["title", "source", "download"], "left").select(
+        "source", "download", "line", "page", "position", "title", "price", "regular_price", "lowest_30d",
+        (F.col("price") < F.col("lowest_30d")).alias("genuine"))

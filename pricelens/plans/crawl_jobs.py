@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pricelens.operators import extract as ex
-from pricelens.operators import normalize
-from pricelens.session import new_work_dir, spread_for_cpu
+from pricelens.operators import market, normalize
+from pricelens.session import checkpoint_root, new_work_dir, spread_for_cpu
 from pricelens.sources import history_store, snapshot_csv
-from pricelens.sources.tables import read_table
+from pricelens.sources.tables import read_history, read_table
 
 RUN = ["download", "line"]
 PAGE_COLUMNS = ["page_id", "source", "download", "line", "kind", "page", "url", "status_code", "fetched_at"]
@@ -87,19 +87,22 @@ def counted_pages(pages: DataFrame, shops: DataFrame) -> DataFrame:
 
 def checked_cards(pages: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """Every card of the given pages (only of those also in ``among``, if given) with its
-    parsed price, status and first failure reason. Each page is parsed where it is scanned."""
+    parsed price, regular price, status and first failure reason. Each page is parsed where it
+    is scanned."""
     info = (pages if among is None else among).select("page_id", "source", "download", "line", "page")
     paged = ex.paged_cards(pages)
     price, price_error = ex.parse_comma_price(F.col("price_text"))
     status, status_error = ex.parse_stock_label(F.col("stock_text"))
     paged = paged.select(
         "page_id", "position", "title_text", price.alias("price"), status.alias("status"),
-        F.coalesce(F.col("error"), price_error, status_error).alias("reason"))
+        F.coalesce(F.col("error"), price_error, status_error).alias("reason"),
+        ex.parse_comma_price(F.col("regular_price_text"))[0].alias("regular_price"))
     single = ex.single_page_cards(pages)
     low, low_error = ex.lowest_listed_price(F.col("price_texts"))
     single = single.select(
         "page_id", "position", "title_text", low.alias("price"), F.col("stock_text").alias("status"),
-        F.coalesce(F.col("error"), low_error).alias("reason"))
+        F.coalesce(F.col("error"), low_error).alias("reason"),
+        ex.highest_listed_price(F.col("price_texts")).alias("regular_price"))
     return paged.unionByName(single).join(info, "page_id", "inner")
 
 
@@ -155,10 +158,13 @@ def stage_offers_json(offers: DataFrame, location: str) -> None:
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*triple).text(location))
 
 
-def read_staged_offers(spark: SparkSession, location: str) -> DataFrame:
-    """Staged offers read back with the declared offer schema and their line."""
+def read_staged_offers(spark: SparkSession, location: str, days: list[str] | None = None) -> DataFrame:
+    """Staged offers read back with the declared offer schema and their line; of the given
+    yyyy-MM-dd ``days`` only, if any, whose folders alone are then read."""
     staged = spark.read.schema(f"{STAGED_SCHEMA}, shop STRING, product_line STRING, day STRING").json(
         location, multiLine=True)
+    if days is not None:
+        staged = staged.where(F.col("day").isin(days))
     return staged.select(
         F.col("Title").alias("title"), F.col("Price").alias("price"), F.col("Status").alias("status"),
         F.col("Source").alias("source"), F.col("Download").alias("download"), F.col("product_line").alias("line"))
@@ -167,11 +173,13 @@ def read_staged_offers(spark: SparkSession, location: str) -> DataFrame:
 def stage_runs(pages: DataFrame, shops: DataFrame, location: str, run_dates=None) -> DataFrame:
     """Extract the complete runs of ``run_dates`` (default: all) and return their offers.
 
-    Offers are staged under ``<location>/staging``, rejected cards are added to
-    ``<location>/rejects`` with their reason. The cards are parsed once for both.
+    Offers are staged under ``<location>/staging``, rejected cards are stored with their
+    reason under ``<location>/rejects``, where they replace those of an earlier run of the
+    same day. The cards are parsed once for both.
     """
     offers, rejects = daily_offers(pages, shops, run_dates, materialize=True)
-    rejects.write.mode("append").parquet(f"{location}/rejects")
+    (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("download")
+     .parquet(f"{location}/rejects"))
     stage_offers_json(offers, f"{location}/staging")
     return offers
 
@@ -195,7 +203,7 @@ def discover_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_offers_mtg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cards of every successfully fetched numbered page of the paged shop."""
     pages, _ = _pages(spark, tables_dir)
-    return ex.paged_cards(pages)
+    return ex.paged_cards(pages).drop("regular_price_text")
 
 
 def extract_offers_fgb(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,6 +249,19 @@ def extract_daily_offers(spark: SparkSession, tables_dir: str, run_date=None, lo
     return offers.select(*RAW_OFFER_COLUMNS)
 
 
+def discount_audit(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Every discount that the shops announce, beside the product's lowest stored price of the
+    ``days`` before: it is genuine if the new price is below that."""
+    pages, shops = _pages(spark, tables_dir)
+    checkpoint_root(spark)
+    cards = checked_cards(pages, counted_pages(pages, shops))
+    discounted = cards.where(F.col("reason").isNull() & (F.col("regular_price") > F.col("price"))).select(
+        "source", "download", "line", "page", "position", F.col("title_text").alias("title"),
+        normalize.price_decimal(F.col("price")).alias("price"),
+        normalize.price_decimal(F.col("regular_price")).alias("regular_price"))
+    return market.audit_discounts(discounted.checkpoint(), read_history(spark, tables_dir), days)
+
+
 def card_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cards of complete runs set aside, with the first failure reason."""
     pages, shops = _pages(spark, tables_dir)
@@ -316,7 +337,8 @@ def run_daily_crawl_load(spark: SparkSession, pages: DataFrame, shops: DataFrame
     # Earlier runs' stagings stay in the folder; only what this run extracted is loaded.
     triple = [F.col(c).cast("string").alias(c) for c in ("source", "line", "download")]
     extracted = offers.select(*triple).distinct()
-    staged = read_staged_offers(spark, f"{work_location}/staging").withColumn("download", F.col("download").cast("string"))
+    days = [r.download for r in extracted.select("download").distinct().collect()]
+    staged = read_staged_offers(spark, f"{work_location}/staging", days).withColumn("download", F.col("download").cast("string"))
     staged = staged.join(extracted, ["source", "line", "download"], "left_semi")
     batch = normalize.normalize_offers(staged, keep=("line",)).checkpoint(eager=True)
     snapshot_csv.write_snapshot_csv(batch, f"{work_location}/snapshot")

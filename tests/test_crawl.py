@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pricelens.functions import html_cards
 from pricelens.plans import crawl_jobs as cj
 from pricelens.plans import stated_sql
-from tests.helpers import assert_same_rows, write_table
+from tests.helpers import assert_same_rows, write_history, write_table
 
 PAGES_SCHEMA = ("page_id long, source string, download date, line string, kind string, page int, url string, "
                 "status_code int, fetched_at timestamp, html string")
@@ -177,3 +178,42 @@ def test_html_is_parsed_before_any_shuffle(spark, crawl):
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and not any("html" in line for line in windows)
     assert plan.count("MapInArrow") == 3  # pagers, paged cards, single-page cards
+
+
+def test_discounts_beside_the_lowest_price_before(spark, crawl, tmp_path):
+    for table in ("shops", "crawl_pages"):
+        spark.read.parquet(f"{crawl}/{table}.parquet").write.parquet(f"{tmp_path}/{table}.parquet")
+    offered = dt.date(2024, 3, 2)
+    stored = [("Oak Tower", "MTG", 1, "81.00"), ("Oak Tower", "MTG", 30, "80.60"), ("Oak Tower", "MTG", 31, "3.00"), ("Oak Tower", "MTG", 0, "2.00"),
+              ("Oak Tower", "FGB", 3, "1.00"), ("Oak Tower", "MTG", 2, "0.00"), ("Oak Tower", "MTG", 2, None), ("Gone", "MTG", 30, "5.00"),
+              ("Cart", "FGB", 31, "1.00"), ("mill & co", "MTG", 1, "1.00")]
+    write_history(spark, str(tmp_path), [
+        (k, title, None if price is None else Decimal(price), 1, source, offered - dt.timedelta(days=before), None)
+        for k, (title, source, before, price) in enumerate(stored)])
+    found = sorted((r.source, r.download, r.title, r.price, r.regular_price, r.lowest_30d, r.genuine) for r in cj.discount_audit(spark, str(tmp_path)).collect())
+    d = Decimal
+    assert found == [
+        ("FGB", offered, "Cart", d("45.50"), d("60.00"), None, None),
+        ("MTG", offered, "Gone", d("5.00"), d("99.00"), d("5.00"), False),
+        ("MTG", offered, "Mill & Co", d("10.00"), d("99.00"), None, None),
+        ("MTG", offered, "Oak Tower", d("80.50"), d("99.00"), d("80.60"), True),
+    ]
+
+
+def test_crawl_load_appends_each_run_once(spark, crawl, tmp_path):
+    pages, shops = (spark.read.parquet(f"{crawl}/{table}.parquet") for table in ("crawl_pages", "shops"))
+    load = lambda frame, day: cj.run_daily_crawl_load(spark, frame, shops, f"{tmp_path}/history", f"{tmp_path}/work", [day]).collect()
+    first = load(pages, "2024-03-02")
+    assert sorted(r.title for r in first) == ["Cart", "Gone", "Mill & Co", "Oak Tower"]
+    # The next day's pages are made up from this day's; on the first attempt a shop's probe fails.
+    later = pages.where("download = '2024-03-02'").withColumn("download", F.lit("2024-03-03").cast("date"))
+    failed = later.withColumn("status_code", F.when(F.col("kind") == "home", 503).otherwise(F.col("status_code")))
+    assert load(pages.unionByName(failed), "2024-03-03") == []
+    second = load(pages.unionByName(later), "2024-03-03")
+    assert len(second) == 4 and {r.download for r in second} == {dt.date(2024, 3, 3)}
+    again = load(pages, "2024-03-02")
+    history = spark.read.parquet(f"{tmp_path}/history")
+    ids = [min(r.id for r in rows) for rows in (first, second, again)]
+    assert ids == sorted(ids) and history.count() == 12 == history.select("id").distinct().count()
+    rejects = spark.read.parquet(f"{tmp_path}/work/rejects").groupBy("download").count().collect()
+    assert {(str(r.download), r["count"]) for r in rejects} == {("2024-03-02", 6), ("2024-03-03", 6)}
