@@ -17,7 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.tokens import BatchEncoder, tokenizer_json
+from pricelens.session import new_work_dir
 
+#: Partitions whose unfilled sequences are packed again by one task.
+PACKED_AGAIN = 256
 PIECE_FIELDS = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -106,30 +109,47 @@ def pack_documents(
     Repeated or null ``doc_id`` values are packed row by row like any others, columns
     besides the two are ignored, and an empty table gives an empty result.
 
-    Pieces are spread evenly over the shuffle partitions, each of which is packed on its
-    own, so at most one sequence per partition and gap size stays partly filled.
+    Pieces are spread evenly over the shuffle partitions, each of which is packed on its own.
+    Pieces of sequences that a partition could not fill are packed again, together with those
+    of up to ``PACKED_AGAIN`` partitions, so that few sequences stay partly filled in all.
     """
+    spark = docs.sparkSession
     pieces = document_pieces(docs, tokenizer_json(tokenizer_path), max_tokens, end_id, keep_ids)
-    spread = pieces.repartition(F.xxhash64("doc_id", "piece", "ids_crc32"))
-    schema = PIECE_FIELDS + (", token_ids binary" if keep_ids else "") + ", sequence_id long, offset long"
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
-        # Lengths are a few bytes a piece; they are needed whole for the sum and the order.
-        held = [batch for batch in batches if batch.num_rows]
-        if not held:
-            return
-        table = pa.Table.from_batches(held).combine_chunks()
-        lengths = table["length"].to_numpy()
-        order = np.lexsort((table["ids_crc32"].to_numpy(), table["piece"].to_numpy(), -lengths))
-        packer = SquaresPacker(max_tokens, int(lengths.sum()))
-        placed = np.zeros((2, len(lengths)), dtype=np.int64)
-        for row in order.tolist():
-            placed[:, row] = packer.place(int(lengths[row]))
-        table = table.append_column("sequence_id", pa.array(placed[0] + (task << 40)))
-        yield from table.append_column("offset", pa.array(placed[1])).to_batches(max_chunksize=10_000)
-
-    return spread.mapInArrow(place, schema)
+    fields = PIECE_FIELDS + (", token_ids binary" if keep_ids else "")
+    names = [field.split()[0] for field in fields.split(", ")]
+    schema = f"{fields}, sequence_id long, offset long, filled boolean"
+
+    def placed(rows: DataFrame, again: int) -> DataFrame:
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # Numbers of sequences begin with the pass and the task that made them.
+            number = (again << 62) + (TaskContext.get().partitionId() << 40)
+            # Lengths are a few bytes a piece; they are needed whole for the sum and the order.
+            held = [batch for batch in batches if batch.num_rows]
+            if not held:
+                return
+            table = pa.Table.from_batches(held).combine_chunks()
+            lengths = table["length"].to_numpy()
+            order = np.lexsort((table["ids_crc32"].to_numpy(), table["piece"].to_numpy(), -lengths))
+            packer = SquaresPacker(max_tokens, int(lengths.sum()))
+            place = np.zeros((2, len(lengths)), dtype=np.int64)
+            for row in order.tolist():
+                place[:, row] = packer.place(int(lengths[row]))
+            filled = ~np.isin(place[0], [sequence for gap in packer.open for sequence in gap])
+            for name, column in (("sequence_id", place[0] + number), ("offset", place[1]), ("filled", filled)):
+                table = table.append_column(name, pa.array(column))
+            yield from table.to_batches(max_chunksize=10_000)
+
+        return rows.select(*names).mapInArrow(place, schema)
+
+    folder = new_work_dir(spark, "packing")
+    key = F.xxhash64("doc_id", "piece", "ids_crc32")
+    placed(pieces.repartition(key), 0).write.parquet(folder)
+    first = spark.read.schema(schema).parquet(folder)
+    tasks = first.where("not filled").agg(F.count_distinct(F.shiftright("sequence_id", 40))).first()[0]
+    packed = first.where("filled")
+    if tasks:
+        packed = packed.unionByName(placed(first.where("not filled").repartition(-(-tasks // PACKED_AGAIN), key), 1))
+    return packed.drop("filled")
 
 
 def packed_documents(spark, tables_dir: str) -> DataFrame:
