@@ -22,7 +22,8 @@ _ATTRIBUTE = r"""([^ \t\n\r\f/>][^ \t\n\r\f/>=]*+)(?:[ \t\n\r\f]*+=[ \t\n\r\f]*+
 _TAG = re.compile(rf"""<(?:!--.*?(?:--!?>|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[ \t\n\r\f/]++|{re.sub(r"[(](?![?])", "(?:", _ATTRIBUTE)})*+)>?|[!?/][^>]*>)""", re.S)
 _ATTRIBUTES = re.compile(_ATTRIBUTE)
 _GAPS = re.compile(r"[ \t\n\r\f]+")
-_UNSHOWN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+_REMOVED = re.compile(r"display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
 
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 UNSHOWN = frozenset("head script style template noscript title iframe noembed noframes object audio video canvas datalist".split())
@@ -48,8 +49,10 @@ _ENDED |= {
     "body": (frozenset(["head"]), frozenset()),
 }
 _ENDED["thead"] = _ENDED["tfoot"] = _ENDED["tbody"]
-#: A longer cell stands in its column but does not widen it for the others.
-WIDEST_CELL = 40
+#: Characters after which a cell goes on in a new line, if another cell stands beside it.
+CELL_WIDTH = 40
+#: A line that cannot be broken, such as an address, widens its column up to this.
+COLUMN_WIDTH = 400
 
 
 class _Lines:
@@ -113,20 +116,32 @@ class _Table:
             self.cell = None
 
     def lines(self) -> Iterator[str]:
-        widths: dict[int, int] = {}
-        for row in self.rows:
-            for column, text in row.items():
-                width = max(map(len, text.split("\n")))
-                widths[column] = max(widths.get(column, 0), width if width <= WIDEST_CELL else 0)
-        columns = sorted(c for c in widths if any(row.get(c) for row in self.rows))
-        for row in self.rows:
-            cells = [row.get(c, "").split("\n") for c in columns]
+        columns = sorted({column for row in self.rows for column, text in row.items() if text})
+        rows = [[_broken(row.get(c, ""), c != columns[-1]) for c in columns] for row in self.rows]
+        fitting = lambda k: (len(line) for row in rows for line in row[k] if len(line) <= COLUMN_WIDTH)
+        widths = [max(fitting(k), default=0) for k in range(len(columns))]
+        for cells in rows:
             for k in range(max(map(len, cells), default=0)):
-                line = "  ".join((cell[k] if k < len(cell) else "").ljust(widths[c]) for c, cell in zip(columns, cells, strict=True))
+                line = "  ".join((cell[k] if k < len(cell) else "").ljust(width) for width, cell in zip(widths, cells, strict=True))
                 if line.strip():
                     yield line.rstrip()
 
 
+def _broken(text: str, narrow: bool) -> list[str]:
+    """The lines of a cell; in a ``narrow`` one long lines are broken at single spaces."""
+    lines = []
+    for line in text.split("\n"):
+        while narrow and len(line) > CELL_WIDTH and "  " not in line:
+            at = line.rfind(" ", 1, CELL_WIDTH + 1)
+            at = at if at > 0 else line.find(" ", CELL_WIDTH)
+            if at < 0:
+                break
+            lines.append(line[:at])
+            line = line[at + 1 :]
+        lines.append(line)
+    return lines
+
+
 def _span(attributes: dict[str, str], name: str) -> int:
     value = attributes.get(name, "1")
     return min(max(int(value), 1), 1000) if value.isascii() and value.isdigit() and len(value) < 9 else 1
@@ -136,12 +151,15 @@ class _Page:
     def __init__(self) -> None:
         self.out = [_Lines()]
         self.out[0].breaks = 1
-        self.stack: list[tuple[str, bool]] = []  # name, unshown
+        self.stack: list[tuple[str, bool, bool]] = []  # name, removed from the page, visible
         self.places: dict[str, list[int]] = {}  # where on the stack each name is open
         self.tables: list[_Table] = []
         self.lists: list[int | None] = []  # the next number, none for marks
         self.unshown = self.as_typed = 0
 
+    def visible(self) -> bool:
+        return not self.stack or self.stack[-1][2]
+
     def end_head(self) -> None:
         if self.stack and self.stack[-1][0] == "head":
             self.close_to(len(self.stack) - 1)
@@ -149,7 +167,7 @@ class _Page:
     def text(self, raw: str) -> None:
         if self.unshown and raw.strip(" \t\n\r\f"):
             self.end_head()
-        if not raw or self.unshown or self.tables and not self.tables[-1].cell and not raw.strip():
+        if not raw or self.unshown or not self.visible() or self.tables and not self.tables[-1].cell and not raw.strip():
             return
         text = unescape(raw) if "&" in raw else raw
         if not self.as_typed:
@@ -171,7 +189,18 @@ class _Page:
             if above:
                 self.close_to(min(above))
         attributes = {m[1].lower(): (m[2] or "").strip("\"'") for m in _ATTRIBUTES.finditer(raw)} if raw.strip(" /") else {}
-        unshown = name in UNSHOWN or "hidden" in attributes or bool(_UNSHOWN_STYLE.search(attributes.get("style", "")))
+        style, closed = attributes.get("style", ""), "open" not in attributes
+        unshown = name in UNSHOWN or "hidden" in attributes or bool(_REMOVED.search(style)) or name == "dialog" and closed
+        if name != "summary" and self.stack and self.stack[-1][0] == "details" and not self.visible():
+            unshown = True
+        # What is hidden keeps its place, and elements inside it can be visible again.
+        visible = self.visible()
+        if visibility := _VISIBILITY.search(style):
+            visible = visibility[1].lower() == "visible"
+        elif name == "summary" and self.stack and self.stack[-1][0] == "details":
+            visible = len(self.stack) < 2 or self.stack[-2][2]
+        elif name == "details" and closed:
+            visible = False
         if name == "br" and not self.unshown and not unshown:
             line = self.out[-1]
             line.end_line(min(line.breaks + 1, 2))
@@ -180,7 +209,7 @@ class _Page:
                 self.out[-1].end_line()
         else:
             self.places.setdefault(name, []).append(len(self.stack))
-            self.stack.append((name, unshown))
+            self.stack.append((name, unshown, visible))
             self.unshown += unshown
             if not self.unshown:
                 self.begin(name, attributes)
@@ -207,7 +236,7 @@ class _Page:
 
     def close_to(self, at: int) -> None:
         while len(self.stack) > at:
-            name, unshown = self.stack.pop()
+            name, unshown, _ = self.stack.pop()
             self.places[name].pop()
             if not self.unshown:
                 self.finish(name)

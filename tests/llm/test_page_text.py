@@ -64,3 +64,23 @@ def test_odd_pages(spark):
     frame = spark.createDataFrame([(1, None, "x"), (1, "", "x"), (None, "<p>a", "x"), (2, "<div>" * 50_000 + "deep", "x"), (3, "<" * 100_000, "x")], "page_id long, html string, text string")
     assert [r.text for r in extract_text(frame).collect()] == ["", "", "a", "deep", "<" * 100_000]
     assert extract_text(frame.limit(0)).count() == 0
+
+
+def test_visible_parts_of_hidden_elements_are_kept():
+    hidden = '<div style="visibility:hidden">a<b style="visibility: visible">b</b><p>c</p></div><p>d</p>'
+    assert render(hidden) == "b\n\nd"
+    assert render('<div style="display:none">a<b style="visibility:visible">b</b></div>c') == "c"
+    assert render("<details><summary>more</summary>closed<p>closed</p></details><details open><summary>s</summary>open</details>") == "more\ns\nopen"
+    assert render("<dialog>closed</dialog><dialog open>shown</dialog>") == "shown"
+    assert render('<div style="visibility:hidden"><details><summary>no</summary></details></div>x') == "x"
+
+
+def test_long_cells_stay_in_their_columns():
+    long = " ".join(f"word{k}" for k in range(20))
+    lines = render(f"<table><tr><td>{long}<td>right<tr><td>short<td>also right</table>").split("\n")
+    assert lines[0].index("right") == lines[-1].index("also right") and lines[0].startswith("word0 word1")
+    assert " ".join(" ".join(lines[:-1]).replace("right", "").split()) == long
+    assert render(f"<table><tr><td>a<td>{long}</table>") == f"a  {long}"
+    address = "https://example.org/" + "x" * 100
+    lines = render(f"<table><tr><td>{address} y<td>1<tr><td>b<td>2</table>").split("\n")
+    assert lines[0] == f"{address}  1" and lines[1] == "y" and lines[2].index("2") == len(address) + 2
