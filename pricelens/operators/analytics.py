@@ -106,25 +106,27 @@ def find_reloaded_days(history: DataFrame) -> DataFrame:
     return reload_counts(history).where(F.col("loads") >= 2).select("download", "source", "rows", "loads")
 
 
-def dedupe_history(history: DataFrame) -> DataFrame:
-    """Drop whole extra loads: each content group of c rows in a batch loaded k times keeps
-    its ceil(c / k) lowest-id rows."""
-    cols = history.columns
-    k = reload_counts(history).select(
-        F.col("download").alias("_d"), F.col("source").alias("_s"),
-        F.when(F.col("loads") >= 2, F.col("loads")).otherwise(F.lit(1)).alias("_k"),
-    )
-    sizes = _content_groups(history).select(
-        *[F.col(c).alias(f"_{c}") for c in ["download", "source", *CONTENT]], "_c"
-    )
+def with_extra_loads(history: DataFrame) -> DataFrame:
+    """All rows, with ``_extra`` marking those of whole repeated loads: each content group of c rows
+    in a batch loaded k times keeps its ceil(c / k) lowest-id rows.
+
+    Only batches that were loaded again are ranked; there are no more of them than days and shops.
+    """
     keys = ["download", "source", *CONTENT]
-    with_sizes = history.join(sizes, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys], "inner").drop(
-        *[f"_{c}" for c in keys])
-    with_k = with_sizes.join(
-        k, F.col("download").eqNullSafe(F.col("_d")) & F.col("source").eqNullSafe(F.col("_s")), "inner"
-    ).drop("_d", "_s")
-    ranked = rank_rows(with_k, [F.col("id").asc()], group=keys, name="_rank")
-    return ranked.where(F.col("_rank") <= F.ceil(F.col("_c") / F.col("_k"))).select(*cols)
+    reloaded = find_reloaded_days(history).select(F.col("download").alias("_d"), F.col("source").alias("_s"), "loads")
+    same_batch = F.col("download").eqNullSafe(F.col("_d")) & F.col("source").eqNullSafe(F.col("_s"))
+    again = history.join(reloaded, same_batch, "inner").drop("_d", "_s")
+    sizes = again.groupBy(*[F.col(c).alias(f"_{c}") for c in keys]).agg(F.count(F.lit(1)).alias("_c"))
+    sized = again.join(sizes, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys], "inner")
+    ranked = rank_rows(sized.select(*history.columns, "loads", "_c"), [F.col("id").asc()], group=keys, name="_rank")
+    extra = F.col("_rank") > F.ceil(F.col("_c") / F.col("loads"))
+    once = history.join(reloaded, same_batch, "left_anti")
+    return once.withColumn("_extra", F.lit(False)).unionByName(ranked.select(*history.columns, extra.alias("_extra")))
+
+
+def dedupe_history(history: DataFrame) -> DataFrame:
+    """The history without the rows of whole repeated loads."""
+    return with_extra_loads(history).where(~F.col("_extra")).drop("_extra")
 
 
 def approx_distinct_products(history: DataFrame, rsd: float = 0.02) -> DataFrame:

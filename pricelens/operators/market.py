@@ -62,20 +62,45 @@ def shop_price_index(history: DataFrame) -> DataFrame:
     return daily.select("source", "download", "priced", "compared", (100 * level).alias("price_index"))
 
 
-def stock_outage_runs(history: DataFrame) -> DataFrame:
-    """Per product, each run of successive listed days whose greatest stock is 0 or less."""
+def _outages(history: DataFrame) -> DataFrame:
+    """Runs of successive listed days whose greatest stock is 0 or less, with the listed days around them."""
     days = history.where(F.col("title").isNotNull() & F.col("download").isNotNull()).groupBy(*PRODUCT, "download").agg(
         F.max("availability").alias("stock")
     )
     out = F.coalesce(F.col("stock") <= 0, F.lit(False))
     earlier = Window.partitionBy(*PRODUCT).orderBy("download")
-    runs = days.select(*PRODUCT, "download", out.alias("out"), F.count_if(~out).over(earlier).alias("run"))
+    runs = days.select(
+        *PRODUCT, "download", out.alias("out"), F.count_if(~out).over(earlier).alias("run"),
+        F.lag("download").over(earlier).alias("before"), F.lead("download").over(earlier).alias("after"))
     return runs.where("out").groupBy(*PRODUCT, "run").agg(
-        F.min("download").alias("first_day"), F.max("download").alias("last_day"), F.count(F.lit(1)).cast("int").alias("listed_days")
+        F.min("download").alias("first_day"), F.max("download").alias("last_day"), F.count(F.lit(1)).cast("int").alias("listed_days"),
+        F.min_by("before", "download").alias("before"), F.max_by("after", "download").alias("after")
     ).drop("run")
 
 
-@F.pandas_udf(StringType())
+def stock_outage_runs(history: DataFrame) -> DataFrame:
+    """Per product, each run of successive listed days whose greatest stock is 0 or less."""
+    return _outages(history).drop("before", "after")
+
+
+def restock_wait_curve(history: DataFrame) -> DataFrame:
+    """Per shop and length in days: outages at least that long, those that ended with it, and the
+    estimated share of outages that last longer (product-limit estimate).
+
+    Outages that still last count up to the day they were last seen; those that a product's
+    history begins with are left out, as they may have begun earlier.
+    """
+    length = F.date_diff(F.coalesce("after", "last_day"), F.col("first_day")).alias("days")
+    lengths = _outages(history).where(F.col("before").isNotNull()).groupBy("source", length).agg(
+        F.count("*").alias("outages"), F.count("after").alias("restocked"))
+    # At most one row per shop and number of days is left.
+    longer = Window.partitionBy("source").orderBy(F.desc("days"))
+    shorter = Window.partitionBy("source").orderBy("days")
+    lengths = lengths.withColumn("at_risk", F.sum("outages").over(longer))
+    share = F.product(1 - F.col("restocked") / F.col("at_risk")).over(shorter)
+    return lengths.withColumn("still_out", share).where("restocked > 0").select("source", "days", "at_risk", "restocked", "still_out")
+
+
 def _composed(titles: pd.Series) -> pd.Series:
     return titles.map(lambda title: unicodedata.normalize("NFC", title), na_action="ignore")
 

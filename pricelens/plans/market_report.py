@@ -23,6 +23,11 @@ def stock_outage_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.stock_outage_runs(read_history(spark, tables_dir))
 
 
+def restock_wait_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long products that ran out stay out of stock, outages that still last included."""
+    return market.restock_wait_curve(read_history(spark, tables_dir))
+
+
 def match_shop_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products that both shops sell under different titles, with their last prices."""
     return market.match_shop_products(read_history(spark, tables_dir))

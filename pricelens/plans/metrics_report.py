@@ -53,6 +53,11 @@ def metric_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.rejects(metrics.parse_lines(_lines(spark, tables_dir), keep=("line",)))
 
 
+def scheduler_outages(spark: SparkSession, tables_dir: str, threshold: float = 30) -> DataFrame:
+    """When a host's scheduler counted as unhealthy because its heartbeat stayed away."""
+    return metrics.heartbeat_gaps(_parsed(spark, tables_dir), threshold)
+
+
 def approx_metric_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct set members per host, metric and hour."""
     return metrics.approx_sets(_parsed(spark, tables_dir))

@@ -6,15 +6,18 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from pricelens.operators import market
-from pricelens.plans import crawl_jobs, market_report, stated_sql
+from pricelens.operators import market, upkeep
+from pricelens.plans import crawl_jobs, market_report, metrics_report, stated_sql, upkeep_jobs
 from pricelens.schemas import HISTORY
+from pricelens.sources.tables import read_history
 from tests.helpers import assert_same_rows
 
 REPORTS = [
     market_report.price_drop_alerts, market_report.shop_price_index, market_report.stock_outage_runs,
-    market_report.match_shop_products, crawl_jobs.crawl_latency_daily,
+    market_report.match_shop_products, crawl_jobs.crawl_latency_daily, market_report.restock_wait_curve,
+    upkeep_jobs.trusted_history, upkeep_jobs.compact_history, metrics_report.scheduler_outages,
 ]
 
 
@@ -60,3 +63,31 @@ def test_empty_history(spark):
     empty = spark.createDataFrame([], HISTORY)
     for report in (market.price_drop_alerts, market.shop_price_index, market.stock_outage_runs, market.match_shop_products):
         assert report(empty).count() == 0
+
+
+def test_trusted_and_set_aside_rows_are_stored(spark, data_root, tmp_path):
+    tables = f"{data_root}/sf0.001"
+    rows = upkeep_jobs.trusted_history(spark, tables, location=str(tmp_path))
+    trusted, aside = spark.read.parquet(f"{tmp_path}/trusted"), spark.read.parquet(f"{tmp_path}/set_aside")
+    assert set(trusted.columns) == set(HISTORY.names) and aside.where("reason is null").count() == 0
+    assert trusted.count() == rows.where("reason is null").count() and trusted.count() + aside.count() == rows.count()
+
+
+def test_repeated_loads_leave_usual_prices_alone(spark):
+    once = history(spark, *[("A", f"{p}.00", 1, "MTG", d) for d, p in enumerate([10, 30, 11, 12, 99], 1)], ("A", None, 1, "MTG", 9))
+    found = {r.id: (r.usual_price, r.reason) for r in upkeep.check_history(once).collect()}
+    usual = [12, 11, 12, 11, 11, 12]
+    assert found == {k: (Decimal(u), {4: "outlier", 5: "no price"}.get(k)) for k, u in enumerate(usual)}
+    twice = once.unionByName(once.withColumn("id", F.col("id") + 100))
+    again = {r.id: (r.usual_price, r.reason) for r in upkeep.check_history(twice).collect()}
+    assert {k: v for k, v in again.items() if k < 100} == found
+    assert all(again[k + 100] == (u, "no price" if k == 5 else "repeated load") for k, (u, _) in found.items())
+
+
+def test_compact_history_gives_every_row_back(spark, data_root, tmp_path):
+    for scale in ("sf0.001", "odd"):
+        location = f"{tmp_path}/{scale}"
+        periods = upkeep_jobs.compact_history(spark, f"{data_root}/{scale}", location)
+        stored = read_history(spark, f"{data_root}/{scale}").drop("id")
+        rebuilt = upkeep.rebuild_history(periods, spark.read.parquet(f"{location}/load_days")).select(*stored.columns)
+        assert rebuilt.exceptAll(stored).count() == stored.exceptAll(rebuilt).count() == 0
