@@ -111,7 +111,9 @@ def pack_documents(
 
     Pieces are spread evenly over the shuffle partitions, each of which is packed on its own.
     Pieces of sequences that a partition could not fill are packed again, together with those
-    of up to ``PACKED_AGAIN`` partitions, so that few sequences stay partly filled in all.
+    of up to ``PACKED_AGAIN`` partitions, so that few sequences stay partly filled in all. With
+    ``keep_ids`` that step is left out: it would write and read all ids once more to save at
+    most one sequence a partition.
     """
     spark = docs.sparkSession
     pieces = document_pieces(docs, tokenizer_json(tokenizer_path), max_tokens, end_id, keep_ids)
@@ -141,8 +143,10 @@ def pack_documents(
 
         return rows.select(*names).mapInArrow(place, schema)
 
-    folder = new_work_dir(spark, "packing")
     key = F.xxhash64("doc_id", "piece", "ids_crc32")
+    if keep_ids:
+        return placed(pieces.repartition(key), 0).drop("filled")
+    folder = new_work_dir(spark, "packing")
     placed(pieces.repartition(key), 0).write.parquet(folder)
     first = spark.read.schema(schema).parquet(folder)
     tasks = first.where("not filled").agg(F.count_distinct(F.shiftright("sequence_id", 40))).first()[0]
