@@ -26,6 +26,8 @@ from pricelens.llm.words import joined_words, mix, ranges_mask, split_words, win
 from pricelens.session import new_work_dir
 
 ANCHOR_WORDS = 8
+#: Lanes that the documents holding one passage are split over to find the earliest.
+LANES = 1024
 #: Anchor hashes keep 48 bits: a chance match only sends some windows on to the full comparison.
 _ANCHOR_BITS = np.uint64(16)
 
@@ -145,6 +147,24 @@ def _without_repeats(window: int, carried: int):
     return cleaned
 
 
+def _later_windows(windows: DataFrame) -> DataFrame:
+    """The rows ``hash, doc_id, start`` whose hash also has a row earlier in (``doc_id``, ``start``) order.
+
+    A passage may stand in a third of all documents. Its rows are therefore ranked in lanes
+    first; only the first of each lane then meet, and the others stay in their lanes.
+    """
+    lane = F.pmod(F.xxhash64("doc_id"), F.lit(LANES)).cast("int")
+    in_lane = F.rank().over(Window.partitionBy("hash", "lane").orderBy("doc_id", "start"))
+    among_firsts = F.rank().over(Window.partitionBy("hash", "rest").orderBy("doc_id", "start"))
+    return (
+        windows.withColumn("lane", lane)
+        .withColumn("rest", F.when(in_lane > 1, F.col("lane")).otherwise(-1)).drop("lane")
+        .withColumn("place", among_firsts)
+        .where("rest >= 0 or place > 1")
+        .select("hash", "doc_id", "start")
+    )
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     """Remove every word of ``docs`` (``doc_id``, ``text``) that a repeated window covers.
 
@@ -170,10 +190,8 @@ def _cleaned(docs: DataFrame, window: int, carried: list[str]) -> DataFrame:
     places = runs.join(docs.sparkSession.read.parquet(folder), "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
     # Both joins read the same two columns, so the texts are shuffled once and used twice.
     windows = texts.join(places, "doc_id", "left").mapInArrow(_candidate_windows(window), "hash long, doc_id long, start int")
-    order = Window.partitionBy("hash").orderBy("doc_id", "start")
     repeats = (
-        windows.withColumn("occurrence", F.rank().over(order))
-        .where("occurrence > 1")
+        _later_windows(windows)
         .groupBy("doc_id")
         .agg(F.collect_list("start").alias("starts"))
     )

@@ -46,5 +46,12 @@ def test_repeated_and_missing_keys(spark):
     assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in rows) == [(0, 0, 0), (0, 25, 0), (1, 25, 0), (1, 25, 0), (2, 25, 25)]
 
 
+def test_passage_in_most_documents(spark):
+    passage = " ".join(f"p{k}" for k in range(20))
+    texts = {k: f"{k} {passage} {-k}" if k % 3 else passage for k in range(1, 4000)}
+    rows = remove_repeated_passages(documents(spark, texts).repartition(5)).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in rows} == brute_force(texts, 20)
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
