@@ -26,8 +26,6 @@ from pricelens.llm.words import joined_words, mix, ranges_mask, split_words, win
 from pricelens.session import new_work_dir
 
 ANCHOR_WORDS = 8
-#: Lanes that the documents holding one passage are split over to find the earliest.
-LANES = 1024
 #: Anchor hashes keep 48 bits: a chance match only sends some windows on to the full comparison.
 _ANCHOR_BITS = np.uint64(16)
 
@@ -74,8 +72,24 @@ def _listed(column: pa.Array, rows: slice) -> tuple[np.ndarray, pa.Array]:
     return np.repeat(np.arange(len(part)), sizes), part.flatten()
 
 
+def _known_later(hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which rows have the hash of another row that is earlier in (id, start) order."""
+    order = np.lexsort((starts, ids, hashes))
+    hashes, ids, starts = hashes[order], ids[order], starts[order]
+    new = np.append(True, hashes[1:] != hashes[:-1])[: len(order)]
+    first = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+    later = np.empty(len(order), dtype=bool)
+    later[order] = (ids != ids[first]) | (starts != starts[first])
+    return later
+
+
 def _candidate_windows(window: int):
-    """Rows ``hash, doc_id, start``: windows in the listed runs, each hash once a document."""
+    """Rows ``hash, later, doc_id, start``: windows in the listed runs, each hash once a document.
+
+    A passage may stand in a third of all documents. Of the documents read together only the
+    first keeps its hash, to be compared with the others; the rest are known to be ``later``,
+    and their hashes are mixed with the document's number so that no task gets them all.
+    """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,14 +104,13 @@ def _candidate_windows(window: int):
                 starts = np.flatnonzero(ranges_mask(total, np.minimum(begin, end), end)[: len(inside)] & inside)
                 hashes, docs = window_hashes(words.hashes, window)[starts], words.doc_of_word[starts]
                 new = ~pd.Series(hashes ^ mix(docs.astype(np.uint64) + np.uint64(1))).duplicated().to_numpy()
-                hashes, docs, starts = hashes[new], docs[new], starts[new]
+                hashes, docs, starts = hashes[new], docs[new], starts[new] - words.first[docs[new]]
+                ids = batch.column(0).slice(words.rows.start, len(words.first) - 1).take(pa.array(docs))
+                later = _known_later(hashes, ids.fill_null(0).to_numpy(), starts)
+                hashes[later] ^= mix(docs[later].astype(np.uint64) + np.uint64(1))
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(hashes.view(np.int64)),
-                        batch.column(0).slice(words.rows.start, len(words.first) - 1).take(pa.array(docs)),
-                        pa.array((starts - words.first[docs]).astype(np.int32)),
-                    ],
-                    ["hash", "doc_id", "start"],
+                    [pa.array(hashes.view(np.int64)), pa.array(later), ids, pa.array(starts.astype(np.int32))],
+                    ["hash", "later", "doc_id", "start"],
                 )
 
     return hashed
@@ -147,24 +160,6 @@ def _without_repeats(window: int, carried: int):
     return cleaned
 
 
-def _later_windows(windows: DataFrame) -> DataFrame:
-    """The rows ``hash, doc_id, start`` whose hash also has a row earlier in (``doc_id``, ``start``) order.
-
-    A passage may stand in a third of all documents. Its rows are therefore ranked in lanes
-    first; only the first of each lane then meet, and the others stay in their lanes.
-    """
-    lane = F.pmod(F.xxhash64("doc_id"), F.lit(LANES)).cast("int")
-    in_lane = F.rank().over(Window.partitionBy("hash", "lane").orderBy("doc_id", "start"))
-    among_firsts = F.rank().over(Window.partitionBy("hash", "rest").orderBy("doc_id", "start"))
-    return (
-        windows.withColumn("lane", lane)
-        .withColumn("rest", F.when(in_lane > 1, F.col("lane")).otherwise(-1)).drop("lane")
-        .withColumn("place", among_firsts)
-        .where("rest >= 0 or place > 1")
-        .select("hash", "doc_id", "start")
-    )
-
-
 def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     """Remove every word of ``docs`` (``doc_id``, ``text``) that a repeated window covers.
 
@@ -189,9 +184,11 @@ def _cleaned(docs: DataFrame, window: int, carried: list[str]) -> DataFrame:
     runs.groupBy("anchor").count().where("count > 1").select("anchor").write.parquet(folder)
     places = runs.join(docs.sparkSession.read.parquet(folder), "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
     # Both joins read the same two columns, so the texts are shuffled once and used twice.
-    windows = texts.join(places, "doc_id", "left").mapInArrow(_candidate_windows(window), "hash long, doc_id long, start int")
+    windows = texts.join(places, "doc_id", "left").mapInArrow(_candidate_windows(window), "hash long, later boolean, doc_id long, start int")
+    order = Window.partitionBy("hash", "later").orderBy("doc_id", "start")
     repeats = (
-        _later_windows(windows)
+        windows.withColumn("occurrence", F.rank().over(order))
+        .where("later or occurrence > 1")
         .groupBy("doc_id")
         .agg(F.collect_list("start").alias("starts"))
     )
