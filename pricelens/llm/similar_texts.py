@@ -250,16 +250,13 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
     often = named.mapInArrow(_prefix_tokens(size), "token long").groupBy("token").count().where(F.col("count") >= FREQUENT_DOCUMENTS)
     listed = often.orderBy(F.desc("count"), "token").limit(FREQUENT_LISTED).select("token").toArrow()
     frequent = np.sort(listed["token"].to_numpy().astype(np.uint64))
-    signatures = stored(named.mapInArrow(_signatures(size, frequent), "signature long, doc_id long, n long"), "signatures")
-    # As a table, the first documents come to the join by a plain scan, and Spark can then
-    # split the rows of a signature that very many documents have.
-    firsts = stored(
-        signatures.groupBy("signature")
-        .agg(F.min("doc_id").alias("first"), F.min_by("n", "doc_id").alias("first_n"), F.max("doc_id").alias("last"))
-        .where("first <> last").drop("last"),
-        "first-documents",
+    order = Window.partitionBy("signature").orderBy("doc_id")
+    meetings = stored(
+        named.mapInArrow(_signatures(size, frequent), "signature long, doc_id long, n long")
+        .select("*", F.first("doc_id").over(order).alias("first"), F.first("n").over(order).alias("first_n"))
+        .where("doc_id <> first"),
+        "meetings",
     )
-    meetings = stored(signatures.join(firsts, "signature").where("doc_id <> first"), "meetings")
 
     def links(pairs: DataFrame, name: str) -> DataFrame:
         side = lambda s: single.select(F.col("doc_id").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("counts").alias(f"counts_{s}"))
