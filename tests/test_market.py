@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import unicodedata
 from decimal import Decimal
 
 import pytest
@@ -59,6 +60,11 @@ def test_titles_match_in_any_form(spark):
     assert [(r.mtg_title, round(r.similarity, 9), r.fgb_price, r.mtg_price) for r in found] == [("mały  ŻURAW", 1.0, Decimal("5.00"), Decimal("6.00"))]
 
 
+def test_composed_and_decomposed_titles_match(spark):
+    rows = history(spark, ("Mała łódź", "5.00", 1, "FGB", 1), (unicodedata.normalize("NFD", "Mała łódź"), "6.00", 1, "MTG", 1), ("Dom", None, 1, "MTG", 1))
+    assert [(round(r.similarity, 9), r.mtg_price) for r in market.match_shop_products(rows).collect()] == [(1.0, Decimal("6.00"))]
+
+
 def test_empty_history(spark):
     empty = spark.createDataFrame([], HISTORY)
     for report in (market.price_drop_alerts, market.shop_price_index, market.stock_outage_runs, market.match_shop_products):
