@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricelens.operators import history as hist
 from pricelens.plans import detail_report as dr
@@ -75,3 +76,20 @@ def test_against_sql(spark, data_root, name):
     # comparison runs on the smallest tables.
     tables = f"{data_root}/sf0.001" if name == "history_for_ids" else f"{data_root}/sf0.01"
     assert_same_rows(getattr(dr, name)(spark, tables), tables, stated_sql(name))
+
+
+def test_history_of_a_large_product_comes_from_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(hist, "SHARE", 10)
+    rows = spark.range(100).selectExpr("id", "if(id < 90, null, 'Oak') AS title", "'MTG' AS source")
+    ids = spark.createDataFrame([(k,) for k in (1, 2, 95, 95, 999)], "observation_id long")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    earlier = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = hist.history_for_ids(rows, ids).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+    assert sorted((r.observation_id, r.id) for r in found) == [(o, k) for o in (1, 2) for k in range(90)] + [(95, k) for k in range(90, 100)]
+    assert len({r.task for r in found if r.title is None}) > 1
