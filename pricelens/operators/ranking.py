@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pricelens.session import checkpoint_root
+from pricelens.session import stored
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -35,19 +35,18 @@ def rank_rows(
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order`` within its ``group``.
 
-    Groups compare null-safe. The sorted rows are checkpointed to the shared
-    checkpoint folder so that the row numbering and the per-partition counts
-    read exactly the same partitions, also after a lost executor.
+    Groups compare null-safe. The sorted rows are stored with their numbers in the
+    shared checkpoint folder so that the positions and the per-partition counts
+    come from exactly the same numbering, also after a lost executor.
     """
-    checkpoint_root(df.sparkSession)
     n = partitions or _shuffle_partitions(df)
     group_sort = [F.col(g).asc_nulls_first() for g in group]
     cols = df.columns
-    numbered = (
+    numbered = stored(
         df.repartitionByRange(n, *group_sort, *order)
         .sortWithinPartitions(*group_sort, *order)
-        .withColumn("_rid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_rid", F.monotonically_increasing_id()),
+        "ranked",
     )
     pid = F.shiftright(F.col("_rid"), _LOCAL_BITS)
     local = F.col("_rid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))

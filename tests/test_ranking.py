@@ -52,3 +52,8 @@ def test_global_rank_and_pages(spark):
     pages = [sorted(r.position for r in page_of(df, order, p, 100).collect()) for p in (1, 12, 25)]
     assert pages == [list(range(1, 101)), list(range(1101, 1201)), list(range(2401, 2501))]
     assert page_of(df, order, 26, 100).count() == 0 and page_of(df, order, 0, 100).count() == 0
+
+
+def test_ranked_rows_are_stored_by_column(spark):
+    ranked = rank_rows(spark.range(100).withColumn("text", F.lit("the same text")), [F.col("id").asc()])
+    assert ranked.inputFiles() and all(path.endswith(".parquet") for path in ranked.inputFiles())
