@@ -76,6 +76,7 @@ def test_trusted_and_set_aside_rows_are_stored(spark, data_root, tmp_path):
     rows = upkeep_jobs.trusted_history(spark, tables, location=str(tmp_path))
     trusted, aside = spark.read.parquet(f"{tmp_path}/trusted"), spark.read.parquet(f"{tmp_path}/set_aside")
     assert set(trusted.columns) == set(HISTORY.names) and aside.where("reason is null").count() == 0
+    assert rows.inputFiles() and all(path.endswith(".parquet") for path in rows.inputFiles())
     assert trusted.count() == rows.where("reason is null").count() and trusted.count() + aside.count() == rows.count()
 
 
