@@ -7,7 +7,9 @@ scrape day no matter how often the product is listed in a day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -168,28 +170,31 @@ FORECASTERS = {
 _LONGEST = max(k for _, k in FORECASTERS.values() if k)
 
 
-def _array_median(sorted_values):
-    """Median of a sorted numeric array; null for an empty one."""
-    n = F.size(sorted_values)
-    lower = F.element_at(sorted_values, F.floor((n + 1) / 2).cast("int"))
-    upper = F.element_at(sorted_values, F.floor(n / 2 + 1).cast("int"))
-    return F.when(n > 0, (lower + upper) / 2)
-
-
-def _array_weighted_median(sorted_values):
-    """Smallest value whose running weight 1 / max(value, 0.01) reaches half the total."""
-    def weight(x):
-        return F.lit(1.0) / F.greatest(x, F.lit(0.01))
-    half = F.aggregate(sorted_values, F.lit(0.0), lambda acc, x: acc + weight(x)) / 2
-    start = F.struct(F.lit(0.0).alias("run"), F.lit(None).cast("double").alias("pick"))
-    walked = F.aggregate(
-        sorted_values, start,
-        lambda st, x: F.struct(
-            (st["run"] + weight(x)).alias("run"),
-            F.coalesce(st["pick"], F.when(st["run"] + weight(x) >= half, x)).alias("pick"),
-        ),
-    )
-    return walked["pick"]
+def _recent_median(past: Column, k: int, weighted: bool) -> Column:
+    """Median of the last ``k`` of each row's prices (at most ``_LONGEST``); null without any.
+
+    If ``weighted``, it is the smallest price whose running weight 1 / max(price, 0.01)
+    reaches half the total. A batch of rows is sorted and summed as one matrix.
+    """
+    @F.arrow_udf("double")
+    def median(prices: pa.Array) -> pa.Array:
+        sizes = prices.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        from_end = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(row))
+        recent = np.full((len(sizes), k), np.nan)
+        kept = from_end <= k
+        recent[row[kept], k - from_end[kept]] = prices.flatten().to_numpy(zero_copy_only=False)[kept]
+        recent.sort(axis=1)  # missing prices come last
+        if weighted:
+            run = np.cumsum(np.where(np.isnan(recent), 0.0, 1.0 / np.fmax(recent, 0.01)), axis=1)
+            lower = upper = (run >= run[:, -1:] / 2).argmax(axis=1)
+        else:
+            held = np.clip(sizes, 1, k)
+            lower, upper = (held - 1) // 2, held // 2
+        each = np.arange(len(sizes))
+        return pa.array((recent[each, lower] + recent[each, upper]) / 2, mask=sizes == 0)
+
+    return median(past)
 
 
 def _forecast_columns(past) -> list:
@@ -204,9 +209,7 @@ def _forecast_columns(past) -> list:
         if kind == "wmean":
             out.append(F.least(naive, F.col("_wmean")).alias(name))
             continue
-        recent = F.sort_array(F.slice(past, F.greatest(F.size(past) - (k - 1), F.lit(1)), k))
-        summary = _array_median(recent) if kind == "median" else _array_weighted_median(recent)
-        out.append(F.least(naive, summary).alias(name))
+        out.append(F.least(naive, _recent_median(past, k, kind == "wmedian")).alias(name))
     return out
 
 
@@ -227,9 +230,9 @@ def next_price_forecast(history: DataFrame) -> DataFrame:
         F.collect_list("_price").over(days.rowsBetween(-_LONGEST, -1)).alias("_past"),
         (F.sum(F.col("_price") * weight).over(earlier) / F.sum(weight).over(earlier)).alias("_wmean"),
     )
-    # Materialised once for scoring and forecasting.
-    feats = with_past.select(*PRODUCT, "download", "day_price", *_forecast_columns(F.col("_past"))).where(
-        F.col("naive").isNotNull()).checkpoint(eager=True)
+    # Computed once for scoring and forecasting.
+    feats = stored(with_past.select(*PRODUCT, "download", "day_price", *_forecast_columns(F.col("_past"))).where(
+        F.col("naive").isNotNull()), "forecasts")
 
     def error(c):
         return F.abs(F.col(c).cast("double") - F.col("day_price").cast("double")) / F.greatest(

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 import os
+from itertools import accumulate
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from pricelens.functions.labels import detail_mean_label, dot_label
+from pricelens.operators import analytics
 from pricelens.plans import analytics_report as ar
 from pricelens.plans import stated_sql
 from tests.helpers import assert_same_rows, write_history
@@ -43,6 +45,23 @@ def test_forecast_beats_naive(spark, data_root):
         assert mape("predicted") <= mape("naive")
 
 
+@pytest.mark.parametrize("k", [7, 28])
+def test_recent_medians_of_many_rows_at_once(spark, k):
+    def expected(prices, weighted):
+        recent = sorted(prices[-k:])
+        if not recent:
+            return None
+        if not weighted:
+            return (recent[(len(recent) - 1) // 2] + recent[len(recent) // 2]) / 2
+        run = list(accumulate(1 / max(p, 0.01) for p in recent))
+        return next(p for p, r in zip(recent, run) if r >= run[-1] / 2)
+
+    lists = [[], [0.0], [3.0, 1.0], [5.0, 5.0, 0.5], [float(n * 37 % 11) for n in range(28)], [float(n) for n in range(9)]]
+    rows = spark.createDataFrame([(n, prices) for n, prices in enumerate(lists)], "n int, past array<double>")
+    found = rows.select("n", *[analytics._recent_median(F.col("past"), k, weighted) for weighted in (False, True)]).collect()
+    assert {n: tuple(medians) for n, *medians in found} == {n: (expected(p, False), expected(p, True)) for n, p in enumerate(lists)}
+
+
 def test_approx_distinct_within_5_percent(spark, data_root):
     tables = f"{data_root}/sf0.01"
     got = {(r.month, r.source): r.approx_products for r in ar.approx_distinct_products(spark, tables).collect()}
