@@ -188,7 +188,7 @@ def run_backfill(spark: SparkSession, files: DataFrame, location: str) -> DataFr
     # All open dates are parsed in one pass; each load then reads its own partition only.
     path_date = F.to_date(F.regexp_extract("path", r"(\d{4}-\d{2}-\d{2})\.json$", 1))
     dated = offer_json.loadable_files(files).withColumn("path_date", path_date).where(F.col("path_date").isin(days))
-    offers = offer_json.scan_offers(dated).join(dated.select("file_id", "path_date"), "file_id")
+    offers = offer_json.scan_offers(dated, keep=("path_date",))
     staged = new_work_dir(spark, "backfill-offers")
     batches = normalize.normalize_offers(offers, keep=("file_id", "position", "path_date"))
     batches.write.partitionBy("path_date").parquet(staged)

@@ -35,16 +35,17 @@ def _price(fields: Column) -> Column:
     return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get(value, "$", "double"))
 
 
-def scan_offers(files: DataFrame) -> DataFrame:
+def scan_offers(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per object element of every body: file_id, 1-based position in the array,
-    title, price (a double only when the JSON value is a number), status, source, download."""
-    offers = files.select("file_id", F.posexplode(_elements(F.col("body"))).alias("_pos", "_offer")).where(
+    title, price (a double only when the JSON value is a number), status, source, download,
+    and the file's ``keep`` columns."""
+    offers = files.select("file_id", *keep, F.posexplode(_elements(F.col("body"))).alias("_pos", "_offer")).where(
         F.col("_offer").isNotNull())
     offer = F.col("_offer")
     return offers.select(
         "file_id", (F.col("_pos") + 1).cast("int").alias("position"),
         _text(offer, "Title").alias("title"), _price(offer).alias("price"), _text(offer, "Status").alias("status"),
-        _text(offer, "Source").alias("source"), _text(offer, "Download").alias("download"),
+        _text(offer, "Source").alias("source"), _text(offer, "Download").alias("download"), *keep,
     )
 
 

@@ -54,8 +54,7 @@ def ingest_batch(spark: SparkSession, files: DataFrame, batch_id: int, base: Dat
         rows.write.mode("overwrite").parquet(f"{store}/{log}/batch_id={batch_id}")
 
     write(offer_json.unparseable_files(files), "quarantine")
-    newest = offer_json.loadable_files(files)
-    offers = offer_json.scan_offers(newest).join(newest.select("file_id", "path", "landed_at"), "file_id")
+    offers = offer_json.scan_offers(offer_json.loadable_files(files), keep=("path", "landed_at"))
     batch = normalize.normalize_offers(offers, keep=("file_id", "position", "path", "landed_at"))
     given = _read(spark, f"{store}/ids", "top_id long, batch_id long").where(F.col("batch_id") < batch_id)
     start = given.agg(F.max("top_id")).first()[0]

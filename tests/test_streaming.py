@@ -14,6 +14,7 @@ from pricelens.plans import listing_report as lr
 from pricelens.plans import load_jobs as lj
 from pricelens.plans import metrics_report as mr
 from pricelens.schemas import HISTORY, METRIC_LINE, OFFER_FILE
+from pricelens.sources import offer_json
 from pricelens.sources.tables import read_history, read_table
 from pricelens.streaming import ingest, metrics_rollup, price_stats
 from tests.helpers import _close, normalized
@@ -116,6 +117,13 @@ def test_rollup_batch_touches_its_own_summaries_only(spark, tmp_path):
     assert metrics_rollup.read_rollup(spark, store, [date(2024, 3, 2)]).collect() == []
 
 
+def test_offers_carry_columns_of_their_file(spark):
+    # Landed files made up for this test.
+    files = spark.createDataFrame([(1, "MTG", "l", "a.json", None, '[{"Title": "Oak"}, 3, {"Title": "Elm"}]'), (2, "MTG", "l", "b.json", None, "[")], OFFER_FILE)
+    found = offer_json.scan_offers(files, keep=("path", "line")).select("file_id", "position", "title", "path", "line").collect()
+    assert sorted(map(tuple, found)) == [(1, 1, "Oak", "a.json", "l"), (1, 3, "Elm", "a.json", "l")]
+
+
 def test_path_landed_again_without_offers_leaves_no_rows(spark, tmp_path):
     # Landed files made up for this test.
     offer = '[{"Title": "Oak", "Price": 2.5, "Status": "3", "Source": "MTG", "Download": "2024-03-0%d"}]'
