@@ -51,6 +51,23 @@ def test_price_stats_stream_restart(spark, tables, tmp_path):
     same(price_stats.read_price_stats(spark, table), lr.price_stats(spark, tables))
 
 
+def test_price_stats_state_has_one_partition_a_core(spark, tmp_path):
+    # Made-up offer.
+    landing, ckpt = str(tmp_path / "in"), tmp_path / "ckpt"
+    offer = (1, "p", Decimal(1), 1, "MTG", date(2024, 3, 1), None)
+    spark.createDataFrame([offer], HISTORY).write.parquet(landing)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "23")
+    try:
+        price_stats.start_price_stats(price_stats.read_history_stream(spark, landing), str(tmp_path / "stats"),
+                                      str(ckpt)).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "23"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    partitions = [p for p in (ckpt / "state" / "0").iterdir() if p.name.isdigit()]
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+
+
 def test_price_stats_batch_writes_changed_buckets_only(spark, tmp_path):
     # Made-up products; the last batch runs twice, as after a failure.
     table = str(tmp_path / "stats")
