@@ -68,14 +68,16 @@ def join_offer_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each observation against its product's rounded all-time mean.
 
-    Products are compared null-safe, so the join keys are made null-safe too.
+    Products are compared null-safe, so the join keys are made null-safe too. A task keeps the
+    means of its products and lets the observations pass: sorting them for the join would hold
+    all rows of a large product at once.
     """
     history = read_history(spark, tables_dir)
     means = stats.price_stats(history).select(
         F.col("title").alias("_t"), F.col("source").alias("_s"), "avg_price"
     )
     cond = F.col("title").eqNullSafe(F.col("_t")) & F.col("source").eqNullSafe(F.col("_s"))
-    return history.join(means, cond, "left").select(
+    return history.join(means.hint("shuffle_hash"), cond, "left").select(
         "id", "price", "avg_price", listing.trend(F.col("price"), F.col("avg_price")).alias("trend")
     )
 
