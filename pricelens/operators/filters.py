@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pricelens.functions.text import like_pattern
 
 ALL_SHOPS = "All"
+#: Bits of the map of ``possible_matches``: 8 MB, however many keys there are.
+MAP_BITS = 1 << 26
 
 
 def equals_condition(filters: Mapping[str, Any] | None) -> Column:
@@ -64,9 +66,30 @@ def search_text(history: DataFrame, text: str | None = "") -> DataFrame:
     return history.where(search_condition(F.lit(text if text is not None else "")))
 
 
+def possible_matches(rows: DataFrame, keys: list[str], wanted: DataFrame, wanted_keys: list[str]) -> DataFrame:
+    """``rows`` without most of those whose ``keys`` no row of ``wanted`` has, so that a join shuffles few.
+
+    The wanted keys are hashed into a map of bits that every task gets. A row whose bit is unset
+    matches nothing; some others stay by chance, so the join itself has to follow.
+    """
+    def place(columns: list[str]) -> Column:
+        # As text, a key has one hash in every integer type.
+        return F.pmod(F.xxhash64(*[F.col(c).cast("string") for c in columns]), F.lit(MAP_BITS))
+
+    bits = wanted.select(place(wanted_keys).alias("_place")).groupBy(
+        F.bitmap_bucket_number("_place").alias("_part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits"))
+    bit = F.bitmap_bit_position("_place")
+    byte = F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))
+    is_set = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1
+    return rows.withColumn("_place", place(keys)).join(
+        F.broadcast(bits), F.bitmap_bucket_number("_place") == F.col("_part")).where(is_set).select(*rows.columns)
+
+
 def lookup_by_id(history: DataFrame, requests: DataFrame, id_col: str = "observation_id") -> DataFrame:
     """For each request row, the history row whose id equals its ``id_col``; unknown ids add nothing."""
-    return requests.select("request_id", F.col(id_col).alias("id")).join(history, "id", "inner").select(
+    asked = possible_matches(history, ["id"], requests, [id_col])
+    return requests.select("request_id", F.col(id_col).alias("id")).join(asked, "id", "inner").select(
         "request_id", *history.columns
     )
 
