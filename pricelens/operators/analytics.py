@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pricelens.operators.ranking import rank_rows
+from pricelens.operators.ranking import rank_rows, shuffle_partitions
 from pricelens.operators.stats import cents_sum_and_count, mean_from_parts
 from pricelens.schemas import PRICE
 from pricelens.session import stored
@@ -27,10 +27,16 @@ def _titled(history: DataFrame) -> DataFrame:
 
 
 def day_prices(history: DataFrame) -> DataFrame:
-    """A product's lowest non-null price per download (products with a title only)."""
+    """A product's lowest non-null price per download (products with a title only).
+
+    Rows are dealt out by product first. Most are their product's only one of a day, so grouping
+    them where they were read would shrink little and hold a whole file's products and days in
+    memory. What follows per product needs no other shuffle.
+    """
     return (
         _titled(history)
         .where(F.col("price").isNotNull())
+        .repartition(shuffle_partitions(history), *PRODUCT)
         .groupBy(*PRODUCT, "download")
         .agg(F.min("price").alias("day_price"))
     )

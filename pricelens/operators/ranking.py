@@ -22,7 +22,7 @@ from pricelens.session import stored
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
-def _shuffle_partitions(df: DataFrame) -> int:
+def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -39,7 +39,7 @@ def rank_rows(
     shared checkpoint folder so that the positions and the per-partition counts
     come from exactly the same numbering, also after a lost executor.
     """
-    n = partitions or _shuffle_partitions(df)
+    n = partitions or shuffle_partitions(df)
     group_sort = [F.col(g).asc_nulls_first() for g in group]
     cols = df.columns
     numbered = stored(

@@ -108,3 +108,8 @@ def test_reloads_on_small_history(spark, tmp_path):
     assert [(r.source, r.rows, r.loads) for r in sorted(found, key=lambda r: r.source)] == [("FGB", 2, 2), ("MTG", 6, 2)]
     kept = sorted(r.id for r in ar.dedupe_history(spark, folder).collect())
     assert kept == list(range(1, 12))
+
+
+def test_price_changes_shuffle_once(spark, tmp_path, capsys):
+    ar.daily_price_changes(spark, write_history(spark, str(tmp_path))).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(") == 1

@@ -75,3 +75,14 @@ def test_mean_of_the_largest_prices(spark):
     rows = spark.createDataFrame([("a", "MTG", top)] * 12 + [("b", "MTG", -top)] * 12, "title string, source string, price decimal(18,2)")
     got = {r.title: r for r in stats.price_stats(rows).collect()}
     assert got["a"].avg_price == got["a"].max_price == top and got["b"].avg_price == -top
+
+
+def test_price_trend_does_not_sort_observations(spark, small, capsys):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lr.price_trend(spark, small).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort [" not in plan
