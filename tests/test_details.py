@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from pricelens.operators import filters
 from pricelens.operators import history as hist
 from pricelens.plans import detail_report as dr
 from pricelens.plans import stated_sql
@@ -93,3 +94,22 @@ def test_history_of_a_large_product_comes_from_many_tasks(spark, monkeypatch):
             spark.conf.set(name, value)
     assert sorted((r.observation_id, r.id) for r in found) == [(o, k) for o in (1, 2) for k in range(90)] + [(95, k) for k in range(90, 100)]
     assert len({r.task for r in found if r.title is None}) > 1
+
+
+def test_possible_matches_keeps_every_match_and_little_else(spark):
+    rows = spark.range(20_000).select("id", F.when(F.col("id") % 2 == 0, "even").alias("kind"))
+    wanted = spark.createDataFrame([(4, "even"), (7, None), (19_998, "even"), (90_000, "even")], "number int, sort string")
+    kept = [r.id for r in filters.possible_matches(rows, ["id", "kind"], wanted, ["number", "sort"]).collect()]
+    assert {4, 7, 19_998} <= set(kept) and len(kept) < 20
+
+
+def test_detail_requests_join_requested_pages_only(spark, small, monkeypatch):
+    # Made-up requests.
+    filtered = []
+    keep = filters.possible_matches
+    monkeypatch.setattr(filters, "possible_matches", lambda *given: filtered.append(keep(*given)) or filtered[-1])
+    monkeypatch.setattr(dr, "read_table", lambda *_: spark.createDataFrame(
+        [(1, 5, 1), (2, 5, 2)], "request_id long, observation_id long, page int"))
+    rows = dr.serve_detail_requests(spark, small).collect()
+    assert sorted((r.request_id, r.id) for r in rows) == [(1, 1), (1, 5)]
+    assert [page.count() for page in filtered] == [2]
