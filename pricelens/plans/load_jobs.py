@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.text import ustrip
 from pricelens.operators import normalize
 from pricelens.schemas import HISTORY_COLUMNS, OFFER_COLUMNS
-from pricelens.session import new_work_dir, spread_for_cpu
+from pricelens.session import new_work_dir, spread_for_cpu, stored
 from pricelens.sources import history_store, offer_json, snapshot_csv
 from pricelens.sources.tables import read_history, read_table
 
@@ -185,21 +185,22 @@ def run_backfill(spark: SparkSession, files: DataFrame, location: str) -> DataFr
     days = [day for day in path_dates(files) if day not in done]
     if not days:
         return _backfilled(spark, location)
-    # All open dates are parsed in one pass; each load then reads its own partition only.
+    # All open dates are parsed and numbered in one pass, in the order of their loads; each load
+    # then only moves its own rows into place.
     path_date = F.to_date(F.regexp_extract("path", r"(\d{4}-\d{2}-\d{2})\.json$", 1))
     dated = offer_json.loadable_files(files).withColumn("path_date", path_date).where(F.col("path_date").isin(days))
     offers = offer_json.scan_offers(dated, keep=("path_date",))
-    staged = new_work_dir(spark, "backfill-offers")
-    batches = normalize.normalize_offers(offers, keep=("file_id", "position", "path_date"))
-    batches.write.partitionBy("path_date").parquet(staged)
-    batches = spark.read.schema(batches.schema).parquet(staged)
+    batches = stored(normalize.normalize_offers(offers, keep=("file_id", "position", "path_date")), "backfill-offers")
+    numbered = history_store.assign_ids(batches, next_id, [F.col("path_date").asc(), *_batch_order()]).select(
+        *HISTORY_COLUMNS, "path_date")
+    staged = new_work_dir(spark, "backfill-loads")
+    numbered.write.partitionBy("path_date").parquet(staged)
+    loads = spark.read.schema(numbered.schema).parquet(staged)
     for day in days:
-        batch = batches.where(F.col("path_date") == F.lit(day))
-        rows = history_store.assign_ids(batch, next_id, _batch_order()).select(*HISTORY_COLUMNS)
+        rows = loads.where(F.col("path_date") == F.lit(day)).select(*HISTORY_COLUMNS)
         target = f"{location}/loads/load_date={day.isoformat()}"
         rows.write.mode("overwrite").partitionBy(*history_store.PARTITIONS).parquet(target)
-        spark.createDataFrame([(day,)], "load_date date").write.mode("append").parquet(f"{location}/_committed")
-        next_id = max(next_id, history_store.max_id(spark.read.parquet(target)))
+        spark.range(0, 1, 1, 1).select(F.lit(day).alias("load_date")).write.mode("append").parquet(f"{location}/_committed")
     return _backfilled(spark, location)
 
 

@@ -110,3 +110,16 @@ def test_backfill_resumes(spark, tmp_path):
     first_day = [r.id for r in rows if r.id <= 3]
     assert len(rows) == 9 and len(first_day) == 3
     assert lj.run_backfill(spark, both, location).count() == 9
+
+
+def test_backfill_numbers_all_dates_at_once(spark, tmp_path, monkeypatch):
+    folder = _files(spark, str(tmp_path / "in"))
+    files = spark.read.parquet(f"{folder}/offer_files.parquet")
+    later = files.where(F.col("file_id") == 1).withColumn("file_id", F.lit(9).cast("long")).withColumn(
+        "path", F.lit("landing/fgb/l1/2024-03-09.json"))
+    numbered = []
+    number = history_store.assign_ids
+    monkeypatch.setattr(history_store, "assign_ids", lambda *given: numbered.append(1) or number(*given))
+    rows = lj.run_backfill(spark, files.unionByName(later), str(tmp_path / "bf")).collect()
+    assert len(numbered) == 1
+    assert sorted(r.id for r in rows) == list(range(1, len(rows) + 1))
