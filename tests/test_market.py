@@ -13,7 +13,7 @@ from pricelens.operators import market, upkeep
 from pricelens.plans import crawl_jobs, market_report, metrics_report, stated_sql, upkeep_jobs
 from pricelens.schemas import HISTORY
 from pricelens.sources.tables import read_history
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, write_history
 
 REPORTS = [
     market_report.price_drop_alerts, market_report.shop_price_index, market_report.stock_outage_runs,
@@ -98,3 +98,9 @@ def test_compact_history_gives_every_row_back(spark, data_root, tmp_path):
         stored = read_history(spark, f"{data_root}/{scale}").drop("id")
         rebuilt = upkeep.rebuild_history(periods, spark.read.parquet(f"{location}/load_days")).select(*stored.columns)
         assert rebuilt.exceptAll(stored).count() == stored.exceptAll(rebuilt).count() == 0
+
+
+def test_price_index_groups_days_after_the_shuffle(spark, tmp_path, capsys):
+    market.shop_price_index(read_history(spark, write_history(spark, str(tmp_path)))).explain()
+    # By product, by shop and day, and by shop.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(") == 3
