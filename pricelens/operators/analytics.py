@@ -20,6 +20,8 @@ from pricelens.session import stored
 
 PRODUCT = ["title", "source"]
 CONTENT = ["title", "price", "availability", "comments"]
+#: Observations that one task reduces to day prices; it holds a row per product and day in memory.
+TASK_OBSERVATIONS = 1 << 19
 
 
 def _titled(history: DataFrame) -> DataFrame:
@@ -31,12 +33,14 @@ def day_prices(history: DataFrame) -> DataFrame:
 
     Rows are dealt out by product first. Most are their product's only one of a day, so grouping
     them where they were read would shrink little and hold a whole file's products and days in
-    memory. What follows per product needs no other shuffle.
+    memory. What follows per product needs no other shuffle. The number of tasks grows with the
+    history, so that a task's memory does not.
     """
+    tasks = max(shuffle_partitions(history), history.count() // TASK_OBSERVATIONS + 1)
     return (
         _titled(history)
         .where(F.col("price").isNotNull())
-        .repartition(shuffle_partitions(history), *PRODUCT)
+        .repartition(tasks, *PRODUCT)
         .groupBy(*PRODUCT, "download")
         .agg(F.min("price").alias("day_price"))
     )

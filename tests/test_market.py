@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from pricelens.operators import market, upkeep
+from pricelens.operators import analytics, market, upkeep
 from pricelens.plans import crawl_jobs, market_report, metrics_report, stated_sql, upkeep_jobs
 from pricelens.schemas import HISTORY
 from pricelens.sources.tables import read_history
@@ -104,3 +104,10 @@ def test_price_index_groups_days_after_the_shuffle(spark, tmp_path, capsys):
     market.shop_price_index(read_history(spark, write_history(spark, str(tmp_path)))).explain()
     # By product, by shop and day, and by shop.
     assert capsys.readouterr().out.count("Exchange hashpartitioning(") == 3
+
+
+def test_day_prices_take_more_tasks_for_more_observations(spark, tmp_path, monkeypatch):
+    history = read_history(spark, write_history(spark, str(tmp_path)))
+    monkeypatch.setattr(analytics, "TASK_OBSERVATIONS", 1)
+    monkeypatch.setattr(analytics, "shuffle_partitions", lambda _: 1)
+    assert analytics.day_prices(history).rdd.getNumPartitions() == history.count() + 1
