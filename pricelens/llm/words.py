@@ -104,6 +104,8 @@ def split_words(texts: pa.Array, fold_case: bool = False) -> Iterator[Words]:
         raw = everything[offsets[row]: offsets[end]]
         yield _hashed(raw, offsets[row: end + 1] - offsets[row], values, slice(row, end))
         row = end
+    # Arrow keeps freed memory for later batches, which would add up to several batches a worker.
+    pa.default_memory_pool().release_unused()
 
 
 def _hashed(raw: np.ndarray, bounds: np.ndarray, values: np.ndarray, rows: slice) -> Words:
