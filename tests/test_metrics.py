@@ -138,3 +138,9 @@ def test_merged_batches_equal_one_batch(spark):
             assert math.isclose(row.stddev, statistics.pstdev(values), rel_tol=1e-6)
         else:
             assert math.isclose(row["sum"], 10 * sum(float(t) for t, *_ in texts))
+
+
+def test_a_line_is_matched_once(spark, capsys):
+    lines = spark.createDataFrame([(1, None, "a", "x:1|c|@0.5")], "seq long, ts timestamp, host string, line string")
+    metrics.parse_lines(lines).explain()
+    assert "regexp_extract" not in capsys.readouterr().out
